@@ -65,10 +65,16 @@ def owners_of(resource: Column, policy: Policy = DEFAULT_POLICY) -> Column:
 
 
 def is_cross_department(resource: Column, department: Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """The resource has owners and the department is not one of them (null department is not)."""
-    owners = owners_of(resource, policy)
-    return F.coalesce(owners.isNotNull() & ~F.coalesce(F.array_contains(owners, department), F.lit(False)),
-                      F.lit(False))
+    """The resource has owners and the department is not one of them (null department is not).
+
+    One CASE over the owned resources, each testing membership of its owner
+    list, keeps the generated code small.
+    """
+    expr = None
+    for res, owners in policy.resource_owners.items():
+        outside = ~F.coalesce(department.isin(*owners), F.lit(False))
+        expr = F.when(resource == res, outside) if expr is None else expr.when(resource == res, outside)
+    return F.coalesce(expr.otherwise(F.lit(False)), F.lit(False))
 
 
 def is_grant_violation(resource: Column, grants: Column, policy: Policy = DEFAULT_POLICY) -> Column:

@@ -29,14 +29,22 @@ def _ratio(num, den):
 
 
 def confusion(df: DataFrame, label: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """tp, fp, fn, tn, flagged, n, precision, recall, f1 of flagging vs a boolean label."""
+    """tp, fp, fn, tn, flagged, n, precision, recall, f1 of flagging vs a boolean label.
+
+    Events are grouped by (flagged, label) first -- four groups -- so the score
+    and label expressions run once per event before the tiny final sums.
+    """
     c = F.col
-    pred = flagged(policy)
-    y = F.coalesce(c(label), F.lit(False))
-    counts = df.agg(
-        F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
-        F.count_if(~pred & y).alias("fn"), F.count_if(~pred & ~y).alias("tn"),
-        F.count_if(pred).alias("flagged"), F.count(F.lit(1)).alias("n"))
+    cells = df.groupBy(flagged(policy).alias("p"), F.coalesce(c(label), F.lit(False)).alias("y")).agg(
+        F.count(F.lit(1)).alias("k"))
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, c("k"))), F.lit(0)).cast("bigint")
+
+    counts = cells.agg(
+        total(c("p") & c("y")).alias("tp"), total(c("p") & ~c("y")).alias("fp"),
+        total(~c("p") & c("y")).alias("fn"), total(~c("p") & ~c("y")).alias("tn"),
+        total(c("p")).alias("flagged"), total(F.lit(True)).alias("n"))
     return counts.select(
         "tp", "fp", "fn", "tn", "flagged", "n",
         _ratio(c("tp"), c("tp") + c("fp")).alias("precision"),
@@ -44,15 +52,21 @@ def confusion(df: DataFrame, label: str, policy: Policy = DEFAULT_POLICY) -> Dat
         _ratio(2 * c("tp"), 2 * c("tp") + c("fp") + c("fn")).alias("f1"))
 
 
+def severity_cells(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """(derived_severity, flagged, k): labelled events grouped once by label band and flag."""
+    return labelled.groupBy(F.col("derived_severity").alias("d"), flagged(policy).alias("p")).agg(
+        F.count(F.lit(1)).alias("k"))
+
+
 def eval_derived(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return confusion(labelled, "is_anomaly", policy)
 
 
 def eval_critical_recall(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     c = F.col
-    crit = c("derived_severity") == "CRITICAL"
-    agg = labelled.agg(F.count_if(crit).alias("critical_anomalies"),
-                       F.count_if(crit & flagged(policy)).alias("caught"))
+    cells = severity_cells(labelled, policy).where(c("d") == "CRITICAL")
+    agg = cells.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("critical_anomalies"),
+                    F.coalesce(F.sum(F.when(c("p"), c("k"))), F.lit(0)).cast("bigint").alias("caught"))
     return agg.select("critical_anomalies", "caught",
                       F.try_divide(c("caught").cast("double"), c("critical_anomalies").cast("double")).alias("recall"))
 
@@ -60,15 +74,16 @@ def eval_critical_recall(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -
 def eval_per_severity(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """n, caught and recall for CRITICAL, HIGH and MEDIUM labels (always three rows)."""
     c = F.col
+    cells = severity_cells(labelled, policy)
     aggs = []
     for sev in ("CRITICAL", "HIGH", "MEDIUM"):
-        is_sev = c("derived_severity") == sev
-        aggs += [F.count_if(is_sev).alias(f"n_{sev}"), F.count_if(is_sev & flagged(policy)).alias(f"c_{sev}")]
-    wide = labelled.agg(*aggs)
+        aggs += [F.coalesce(F.sum(F.when(c("d") == sev, c("k"))), F.lit(0)).cast("bigint").alias(f"n_{sev}"),
+                 F.coalesce(F.sum(F.when((c("d") == sev) & c("p"), c("k"))), F.lit(0)).cast("bigint")
+                 .alias(f"c_{sev}")]
+    wide = cells.agg(*aggs)
     rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ord"), F.lit(sev).alias("severity"), c(f"n_{sev}").alias("n"),
-                 c(f"c_{sev}").alias("caught"))
-        for i, sev in enumerate(("CRITICAL", "HIGH", "MEDIUM"))]))
+        F.struct(F.lit(sev).alias("severity"), c(f"n_{sev}").alias("n"), c(f"c_{sev}").alias("caught"))
+        for sev in ("CRITICAL", "HIGH", "MEDIUM")]))
     return (wide.select(rows.alias("r")).select("r.*")
             .select("severity", "n", "caught",
                     F.try_divide(c("caught").cast("double"), c("n").cast("double")).alias("recall")))
@@ -99,11 +114,9 @@ def evaluation_summary(labelled: DataFrame, analyst_labels: DataFrame | None,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All tiers in one row, with targets_met on tier 2; external columns null without labels."""
     c = F.col
-    pred = flagged(policy)
-    crit = c("derived_severity") == "CRITICAL"
     tier2 = confusion(labelled, "is_anomaly", policy)
-    tier1 = labelled.agg(F.struct(F.count_if(crit).alias("critical_anomalies"),
-                                  F.count_if(crit & pred).alias("caught")).alias("t")).scalar()
+    tier1 = eval_critical_recall(labelled, policy).select(
+        F.struct("critical_anomalies", "caught").alias("t")).scalar()
     out = tier2.select("*", tier1.alias("t")).select(
         "tp", "fp", "fn", "tn", "flagged", "n", "precision", "recall", "f1",
         c("t.critical_anomalies").alias("critical_anomalies"), c("t.caught").alias("caught"),

@@ -87,20 +87,33 @@ def suppression_all_rules(suppressed: DataFrame) -> DataFrame:
 def suppression_by_rule(suppressed: DataFrame) -> DataFrame:
     """Suppressed events by the first reason, cut before ' (' and then before ';'."""
     first = F.substring_index(F.substring_index(F.col("suppression_reason"), " (", 1), ";", 1)
-    return (suppressed.where(F.col("suppressed")).groupBy(first.alias("rule"))
-            .agg(F.count(F.lit(1)).alias("n_events")))
+    grouped = suppressed.groupBy(F.col("suppressed").alias("s"), first.alias("rule")).agg(
+        F.count(F.lit(1)).alias("n_events"))
+    # The test reads the aggregate's count, so Catalyst keeps it above the
+    # aggregate instead of inlining the whole rule expression into a scan filter.
+    return grouped.where(F.col("n_events") * F.col("s").cast("int") > 0).select("rule", "n_events")
 
 
 def suppression_impact(suppressed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Eleven (metric, value) rows: suppressed, flagged before/after, bands before/after."""
+    """Eleven (metric, value) rows: suppressed, flagged before/after, bands before/after.
+
+    Rows are first grouped by the five computed keys (at most 64 groups), so
+    every score and band expression is evaluated once per event; the metrics
+    are then sums over that tiny table.
+    """
     c = F.col
     t = policy.flag_threshold
-    aggs = [F.count_if(c("suppressed")).alias("suppressed"),
-            F.count_if(c("risk_score") >= t).alias("flagged_before"),
-            F.count_if(c("adjusted_risk_score") >= t).alias("flagged_after")]
-    for prefix, col in (("before", "severity"), ("after", "adjusted_severity")):
+    keys = suppressed.groupBy(
+        c("suppressed").alias("s"), (c("risk_score") >= t).alias("fb"), (c("adjusted_risk_score") >= t).alias("fa"),
+        c("severity").alias("sb"), c("adjusted_severity").alias("sa")).agg(F.count(F.lit(1)).alias("k"))
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, c("k"))), F.lit(0)).cast("bigint")
+
+    aggs = [total(c("s")).alias("suppressed"), total(c("fb")).alias("flagged_before"),
+            total(c("fa")).alias("flagged_after")]
+    for prefix, col in (("before", "sb"), ("after", "sa")):
         for sev in ("CRITICAL", "HIGH", "MEDIUM", "LOW"):
-            aggs.append(F.count_if(c(col) == sev).alias(f"{prefix}_{sev}"))
-    wide = suppressed.agg(*aggs)
-    names = [a for a in wide.columns]
-    return wide.unpivot([], names, "metric", "value").select("metric", c("value").cast("bigint"))
+            aggs.append(total(c(col) == sev).alias(f"{prefix}_{sev}"))
+    wide = keys.agg(*aggs)
+    return wide.unpivot([], wide.columns, "metric", "value").select("metric", c("value").cast("bigint"))

@@ -33,6 +33,7 @@ from auditlake.sources.access_log import CLEAN_EVENT_COLUMNS
 from auditlake.sources.profiles import PROFILE_OUTPUT_COLUMNS
 from auditlake.sources.sinks import write_csv, write_json, write_parquet, write_partitioned, write_text_lines
 from auditlake.sources.tables import read_table
+from auditlake.streaming.audit_stream import StreamContext, StreamTables
 
 SCORED_OUTPUT = ("event_id",) + SCORE_COLUMNS + SUPPRESSION_COLUMNS
 
@@ -456,3 +457,76 @@ def action_sensitivity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame
     return P.action_sensitivity_crosstab(chain(spark, data_dir).enriched)
 
 
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream(spark: SparkSession, data_dir: str, name: str, ctx_for) -> StreamTables:
+    """Run the streaming audit over the data folder's access log until all present files are done."""
+    from auditlake.streaming.audit_stream import start_audit_stream
+    folder = new_run_folder(spark, name)
+    tables = StreamTables(os.path.join(folder, "stream"))
+    raw = read_table(spark, data_dir, "access_log")
+    ctx = ctx_for(spark, data_dir, folder)
+    query = start_audit_stream(spark, data_dir, raw.schema, tables, ctx, file_glob="access_log*.parquet")
+    query.awaitTermination()
+    return tables
+
+
+def _stored_scoring_inputs(spark: SparkSession, data_dir: str, folder: str, **flags) -> StreamContext:
+    """Profiles and time-class counts built beforehand over the whole log, written and read back."""
+    from auditlake.operators.scoring import user_time_counts
+    a = chain(spark, data_dir)
+    profiles = _written(spark, a.profiles, folder, "stored_profiles")
+    counts = _written(spark, user_time_counts(a.events), folder, "stored_time_counts")
+    return StreamContext(profiles=profiles, time_counts=counts, **flags)
+
+
+def stream_ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the access log as a stream; each record once, re-sends dropped however late."""
+    tables = _stream(spark, data_dir, "stream_ingest_access_logs", lambda s, d, f: StreamContext())
+    return spark.read.parquet(tables.events).select(*CLEAN_EVENT_COLUMNS)
+
+
+def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and suppress the streamed log against stored profiles and baselines."""
+    tables = _stream(spark, data_dir, "stream_scoring",
+                     lambda s, d, f: _stored_scoring_inputs(s, d, f, score=True))
+    return spark.read.parquet(tables.scored).select(*SCORED_OUTPUT)
+
+
+def stream_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the per-user risk roll-up current from the scored stream."""
+    from auditlake.streaming.audit_stream import latest_user_risk
+    holder = {}
+
+    def ctx_for(s, d, f):
+        ctx = _stored_scoring_inputs(s, d, f, roll_up=True)
+        holder["profiles"] = ctx.profiles
+        return ctx
+
+    tables = _stream(spark, data_dir, "stream_user_risk", ctx_for)
+    state = latest_user_risk(spark, tables.user_risk)
+    return V.user_risk_from_state(holder["profiles"], state)
+
+
+def stream_flagged_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, flag and narrate the streamed log into a date-partitioned incident table."""
+    from auditlake.streaming.audit_stream import INCIDENT_COLUMNS
+
+    def ctx_for(s, d, f):
+        return _stored_scoring_inputs(s, d, f, narrate=True, replies=_replies(s, d))
+
+    tables = _stream(spark, data_dir, "stream_flagged_narratives", ctx_for)
+    return spark.read.parquet(tables.incidents).select(*INCIDENT_COLUMNS)
+
+
+def refresh_baselines(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
+    """Counts stored for events before the cut, then refreshed with the later events as batch 0."""
+    from auditlake.streaming.baselines import apply_count_batch, current_counts, store_base_counts
+    a = chain(spark, data_dir)
+    cut_col = history_cut(a.events) if cut is None else F.lit(cut).cast("timestamp")
+    store = os.path.join(new_run_folder(spark, "refresh_baselines"), "counts")
+    store_base_counts(B.behavior_counts(a.enriched.where(F.col("timestamp") < cut_col)), store)
+    apply_count_batch(spark, store, a.enriched.where(F.col("timestamp") >= cut_col), 0)
+    return current_counts(spark, store)

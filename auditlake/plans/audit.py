@@ -36,6 +36,7 @@ class AuditChain:
         self.policy = policy
         self._events_override = None
         self._profiles_override = None
+        self._audit_override = None
 
     # ------------------------------------------------------------------ ingest
     @cached_property
@@ -59,18 +60,53 @@ class AuditChain:
         return self._profiles_override if self._profiles_override is not None else self.ingested_profiles.profiles
 
     def materialize(self, folder: str) -> AuditChain:
-        """Write clean events, profiles and both quarantines; later tables read the written copies."""
+        """Write clean events, profiles and both quarantines; later tables read the written copies.
+
+        Events are written first and read back, so the default ``as_of`` of the
+        profile ingest is a cheap aggregate over the written table instead of
+        a second de-duplication of the raw log.
+        """
         spark = self.raw_log.sparkSession
         write_parquet(self.ingested_log.events, os.path.join(folder, "events"))
         write_parquet(self.ingested_log.quarantine, os.path.join(folder, "events_quarantine"))
+        self._events_override = spark.read.parquet(os.path.join(folder, "events"))
+        for name in ("as_of", "ingested_profiles"):
+            self.__dict__.pop(name, None)
         write_parquet(self.ingested_profiles.profiles, os.path.join(folder, "profiles"))
         write_parquet(self.ingested_profiles.quarantine, os.path.join(folder, "profiles_quarantine"))
-        self._events_override = spark.read.parquet(os.path.join(folder, "events"))
         self._profiles_override = spark.read.parquet(os.path.join(folder, "profiles"))
         for name in ("enriched_with_habits", "scored", "suppressed", "labelled"):
             self.__dict__.pop(name, None)
         return self
 
+    def use_written(self, folder: str) -> AuditChain:
+        """Read clean inputs and the audit table written earlier by ``materialize``/``write_audit``."""
+        spark = self.raw_log.sparkSession
+        self._events_override = spark.read.parquet(os.path.join(folder, "inputs", "events"))
+        self._profiles_override = spark.read.parquet(os.path.join(folder, "inputs", "profiles"))
+        self._audit_override = spark.read.parquet(os.path.join(folder, "audit"))
+        self.audit_written = self._audit_override
+        for name in ("as_of", "ingested_profiles", "enriched_with_habits", "scored", "suppressed", "labelled"):
+            self.__dict__.pop(name, None)
+        return self
+
+    def write_audit(self, folder: str) -> DataFrame:
+        """Write the scored, suppressed and labelled events once and return the written table.
+
+        Every later output of a run (CSV exports, metrics, narratives, roll-ups)
+        reads this table instead of recomputing the chain.
+        """
+        spark = self.raw_log.sparkSession
+        path = os.path.join(folder, "audit")
+        write_parquet(self.labelled.drop("_tc_counts"), path)
+        self.audit_written = spark.read.parquet(path)
+        return self.audit_written
+
+    def write_all(self, folder: str) -> DataFrame:
+        """Materialize the inputs under ``folder/inputs`` and write the audit table under ``folder``."""
+        self.materialize(os.path.join(folder, "inputs"))
+        return self.write_audit(folder)
+
     # ------------------------------------------------------------------ enrich + habits
     def enriched_against(self, history_events: DataFrame | None = None) -> DataFrame:
         """Enriched events carrying tc_count/habitual from ``history_events`` (default: all events)."""
@@ -80,6 +116,8 @@ class AuditChain:
 
     @cached_property
     def enriched_with_habits(self) -> DataFrame:
+        if self._audit_override is not None:
+            return self._audit_override
         return self.enriched_against(None)
 
     @property
@@ -89,15 +127,21 @@ class AuditChain:
     # ------------------------------------------------------------------ score
     @cached_property
     def scored(self) -> DataFrame:
+        if self._audit_override is not None:
+            return self._audit_override
         return score_events(self.enriched_with_habits, self.policy)
 
     @cached_property
     def suppressed(self) -> DataFrame:
+        if self._audit_override is not None:
+            return self._audit_override
         return apply_suppression(self.scored, self.policy)
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Scored, suppressed rows with the derived label columns."""
+        if self._audit_override is not None:
+            return self._audit_override
         return label_events(self.suppressed, self.policy)
 
 

@@ -38,10 +38,42 @@ from auditlake.streaming.audit_stream import StreamContext, StreamTables
 SCORED_OUTPUT = ("event_id",) + SCORE_COLUMNS + SUPPRESSION_COLUMNS
 
 
-def chain(spark: SparkSession, data_dir: str) -> AuditChain:
+# Written audit tables per (application, data folder): a data folder is an immutable
+# snapshot, so within one application its clean inputs and audit table are
+# computed once and every later report reads the written tables.
+_WRITTEN_RUNS: dict = {}
+
+
+def _run_key(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+
+
+def fresh_chain(spark: SparkSession, data_dir: str) -> AuditChain:
+    """An audit chain computed from the raw tables."""
     return AuditChain(read_table(spark, data_dir, "access_log"), read_table(spark, data_dir, "user_profiles"))
 
 
+def register_run(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Let later reports over ``data_dir`` read the tables a run wrote under ``folder``."""
+    _WRITTEN_RUNS[_run_key(spark, data_dir)] = folder
+
+
+def chain(spark: SparkSession, data_dir: str) -> AuditChain:
+    """The audit chain of a data folder, reading the tables of the latest run in this application.
+
+    The first report over a folder runs the audit once (ingest, enrich, score,
+    suppress, label) and writes it; later reports read the written tables.
+    """
+    a = fresh_chain(spark, data_dir)
+    folder = _WRITTEN_RUNS.get(_run_key(spark, data_dir))
+    if folder is None:
+        folder = new_run_folder(spark, "audit")
+        a.write_all(folder)
+        register_run(spark, data_dir, folder)
+        return a.use_written(folder)
+    return a.use_written(folder)
+
+
 def _replies(spark, data_dir):
     return read_table(spark, data_dir, "model_replies")
 
@@ -55,7 +87,7 @@ def _written(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and de-duplicate the raw log; write clean events and the quarantine."""
-    a = chain(spark, data_dir)
+    a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "ingest_access_logs")
     write_parquet(a.ingested_log.quarantine, os.path.join(folder, "quarantine"))
     return _written(spark, a.ingested_log.events, folder, "events").select(*CLEAN_EVENT_COLUMNS)
@@ -63,7 +95,7 @@ def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the profile export as of the day after the last event; write profiles and quarantine."""
-    a = chain(spark, data_dir)
+    a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "ingest_user_profiles")
     write_parquet(a.ingested_profiles.quarantine, os.path.join(folder, "quarantine"))
     return _written(spark, a.ingested_profiles.profiles, folder, "profiles").select(*PROFILE_OUTPUT_COLUMNS)
@@ -71,7 +103,7 @@ def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join clean events to profiles and fill missing text; write the enriched table."""
-    a = chain(spark, data_dir)
+    a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "build_enriched_events")
     a.materialize(os.path.join(folder, "inputs"))
     return _written(spark, a.enriched, folder, "enriched")
@@ -162,13 +194,18 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_score_and_suppress(spark: SparkSession, data_dir: str, folder: str | None = None) -> AuditChain:
-    """The batch audit run: ingest and write both inputs, score, suppress, write both scored tables."""
-    a = chain(spark, data_dir)
+    """The batch audit run: ingest and write both inputs, score, suppress, write both scored tables.
+
+    The chain is computed once into the written audit table; the CSV export of
+    scores before suppression is a projection of that table.
+    """
+    a = fresh_chain(spark, data_dir)
     folder = folder or new_run_folder(spark, "score_and_suppress")
-    a.materialize(os.path.join(folder, "inputs"))
-    write_csv(a.scored.drop("tc_count", "habitual"), os.path.join(folder, "scored_csv"))
-    write_parquet(a.suppressed.drop("tc_count"), os.path.join(folder, "scored_suppressed"))
-    a.suppressed_written = spark.read.parquet(os.path.join(folder, "scored_suppressed"))
+    audit = a.write_all(folder)
+    register_run(spark, data_dir, folder)
+    scored_cols = [c for c in audit.columns if c not in SUPPRESSION_COLUMNS + LABEL_COLUMNS + ("tc_count", "habitual")]
+    write_csv(audit.select(*scored_cols), os.path.join(folder, "scored_csv"))
+    a.suppressed_written = audit
     a.folder = folder
     return a
 
@@ -263,10 +300,11 @@ def eval_external(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.eval_external(chain(spark, data_dir).suppressed, read_table(spark, data_dir, "analyst_labels"))
 
 
-def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str) -> DataFrame:
+def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str,
+                   labelled: DataFrame | None = None) -> DataFrame:
     """Write the label table and per-severity recall; return the one-row evaluation."""
     spark = a.raw_log.sparkSession
-    labelled = a.labelled
+    labelled = a.labelled if labelled is None else labelled
     ids = dense_event_ids(a.events)
     label_table = labelled.join(ids, "event_id").select(
         "event_idx", "timestamp", "user_id", "username", "action", "resource", "resource_sensitivity",
@@ -278,10 +316,11 @@ def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str)
 
 
 def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = chain(spark, data_dir)
+    a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "evaluation_run")
-    a.materialize(os.path.join(folder, "inputs"))
-    return run_evaluation(a, read_table(spark, data_dir, "analyst_labels"), folder)
+    labelled = a.write_all(folder)
+    register_run(spark, data_dir, folder)
+    return run_evaluation(a, read_table(spark, data_dir, "analyst_labels"), folder, labelled)
 
 
 def diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +393,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write everything the dashboard serves; return the headline summary row."""
     folder = new_run_folder(spark, "dashboard_refresh")
     a = run_score_and_suppress(spark, data_dir, os.path.join(folder, "audit"))
-    evaluation = run_evaluation(a, read_table(spark, data_dir, "analyst_labels"), os.path.join(folder, "evaluation"))
+    evaluation = run_evaluation(a, read_table(spark, data_dir, "analyst_labels"), os.path.join(folder, "evaluation"),
+                                a.suppressed_written)
     narrated = N.narrate_flagged(a.suppressed_written, _replies(spark, data_dir), limit=50)
     narrated = _written(spark, narrated, folder, "incidents")
     _written(spark, V.user_risk(a.profiles, a.suppressed_written), folder, "user_risk")
@@ -397,8 +437,10 @@ def narrate_flagged(spark: SparkSession, data_dir: str, limit: int | None = None
     a = chain(spark, data_dir)
     out = N.narrate_flagged(a.suppressed, _replies(spark, data_dir), limit).select(*NARRATE_FLAGGED_COLUMNS)
     folder = new_run_folder(spark, "narrate_flagged")
-    path = write_csv(out, os.path.join(folder, "incidents"))
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    written = _written(spark, out, folder, "incidents")
+    # The incident file for people: CSV, highest score first.
+    write_csv(written.orderBy("rank"), os.path.join(folder, "incidents_csv"))
+    return written
 
 
 def incident_report_run(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:

@@ -1,11 +1 @@
-SELECT a.event_id,
-       CASE WHEN r.parse_ok THEN r.severity ELSE a.adjusted_severity END AS llm_severity,
-       CASE WHEN r.parse_ok THEN r.confidence ELSE a.llm_confidence END AS llm_confidence,
-       CASE WHEN r.parse_ok THEN r.narrative ELSE a.llm_narrative END AS llm_narrative,
-       CASE WHEN r.parse_ok THEN array_to_string(r.recommended_actions, ' | ')
-            ELSE array_to_string(a.recommended_actions, ' | ') END AS llm_recommended_actions,
-       CASE WHEN r.parse_ok THEN 'model' ELSE 'fallback' END AS narrative_source
-FROM actions a LEFT JOIN (SELECT * FROM parsed_replies QUALIFY row_number() OVER (PARTITION BY event_id
-                                                                                  ORDER BY requested_at DESC) = 1) r
-    USING (event_id)
-WHERE a.adjusted_risk_score >= 40
+SELECT event_id, llm_severity, llm_confidence, llm_narrative, llm_recommended_actions, narrative_source FROM narrated

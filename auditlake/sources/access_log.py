@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.timeparse import parse_event_time
@@ -41,19 +41,19 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
 def keep_first_arrival(parsed: DataFrame) -> DataFrame:
     """One row per event_id: the usable copy with the earliest received_at.
 
-    A single aggregation with ``min(struct(...))`` picks the earliest arrival and
-    breaks ties on the remaining values, so the choice does not depend on input
-    order or split. Partial aggregation on the map side keeps the shuffle to
-    one row per id and partition.
+    A ``row_number`` over ``event_id`` ordered by arrival, then by every other
+    value, picks the copy; the order is total, so the choice does not depend
+    on input order or split. Event ids are nearly unique, so a map-side
+    partial aggregation would not shrink the data: this plans as one shuffle
+    by event_id and one sort per partition, and no group is large.
     """
     value_cols = [c for c in parsed.columns if c not in ("event_id", "timestamp", "_event_time")]
     order_cols = (["received_at"] if "received_at" in value_cols else []) + \
-        [c for c in value_cols if c != "received_at"]
-    packed = F.struct(*[F.col(c) for c in order_cols], F.col("_event_time").alias("timestamp"))
+        [c for c in value_cols if c != "received_at"] + ["_event_time"]
+    w = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     best = (parsed.where(F.col("_event_time").isNotNull())
-            .groupBy("event_id").agg(F.min(packed).alias("_row")))
-    out_cols = ["event_id", "timestamp"] + [c for c in value_cols]
-    return best.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in out_cols[1:]])
+            .withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1))
+    return best.select("event_id", F.col("_event_time").alias("timestamp"), *value_cols)
 
 
 def ingest_access_log(raw: DataFrame) -> IngestedLog:

@@ -30,8 +30,8 @@ def spark():
                .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
 
 

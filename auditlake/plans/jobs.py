@@ -572,3 +572,21 @@ def refresh_baselines(spark: SparkSession, data_dir: str, cut=None) -> DataFrame
     store_base_counts(B.behavior_counts(a.enriched.where(F.col("timestamp") < cut_col)), store)
     apply_count_batch(spark, store, a.enriched.where(F.col("timestamp") >= cut_col), 0)
     return current_counts(spark, store)
+
+
+# ------------------------------------------------------------------ monitoring
+
+def model_reply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators.monitoring import model_reply_quality as quality
+    return quality(_replies(spark, data_dir)).select(
+        "model", "n_calls", "n_events", "n_usable", "usable_rate", "n_without_reply", "mean_latency_ms")
+
+
+def analyst_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators.monitoring import analyst_agreement as agreement
+    return agreement(chain(spark, data_dir).labelled, read_table(spark, data_dir, "analyst_labels"))
+
+
+def daily_flag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators.monitoring import daily_flag_trend as trend
+    return trend(chain(spark, data_dir).suppressed)

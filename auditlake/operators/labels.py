@@ -14,7 +14,19 @@ from auditlake.policy import DEFAULT_POLICY, Policy
 LABEL_COLUMNS = ("is_anomaly", "anomaly_type", "derived_severity")
 
 
-def label_expression(policy: Policy = DEFAULT_POLICY):
+# Archetypes in match order: (anomaly_type, derived_severity); the code is the 1-based position.
+ARCHETYPES = (
+    ("OFFHOURS_SENSITIVE_EXPORT", "CRITICAL"),
+    ("OFFHOURS_SENSITIVE_EXPORT", "HIGH"),
+    ("CROSS_DEPARTMENT_SENSITIVE", "HIGH"),
+    ("PRIVILEGED_NIGHT_ADMIN_OP", "HIGH"),
+    ("STALE_ACCOUNT_SENSITIVE", "MEDIUM"),
+    ("FAILED_SENSITIVE_ACCESS", "MEDIUM"),
+)
+
+
+def label_code(policy: Policy = DEFAULT_POLICY):
+    """1-based index into ARCHETYPES of the first matching rule, 0 when none matches."""
     c = F.col
     sens = c("resource_sensitivity")
     tc = c("time_classification")
@@ -30,26 +42,30 @@ def label_expression(policy: Policy = DEFAULT_POLICY):
     elevated = t(c("privilege_level").isin(*policy.elevated_privileges))
     night = t(tc == "night")
     stale = F.coalesce(c("days_inactive"), F.lit(0)) > policy.stale_label_days
-
-    def lab(kind, sev):
-        return F.struct(F.lit(True).alias("is_anomaly"), F.lit(kind).alias("anomaly_type"),
-                        F.lit(sev).alias("derived_severity"))
-
-    return (F.when(export & sensitive & night, lab("OFFHOURS_SENSITIVE_EXPORT", "CRITICAL"))
-            .when(export & sensitive & t(tc.isin("weekend", "unusual_hours")), lab("OFFHOURS_SENSITIVE_EXPORT", "HIGH"))
-            .when(cross & high, lab("CROSS_DEPARTMENT_SENSITIVE", "HIGH"))
-            .when(elevated & t(c("action") == "admin_operation") & night & sensitive,
-                  lab("PRIVILEGED_NIGHT_ADMIN_OP", "HIGH"))
-            .when(stale & high & (off_hours | export), lab("STALE_ACCOUNT_SENSITIVE", "MEDIUM"))
-            .when(S.is_failure(c("status"), policy) & high, lab("FAILED_SENSITIVE_ACCESS", "MEDIUM"))
-            .otherwise(F.struct(F.lit(False).alias("is_anomaly"), F.lit(None).cast("string").alias("anomaly_type"),
-                                F.lit("NONE").alias("derived_severity"))))
+    return (F.when(export & sensitive & night, 1)
+            .when(export & sensitive & t(tc.isin("weekend", "unusual_hours")), 2)
+            .when(cross & high, 3)
+            .when(elevated & t(c("action") == "admin_operation") & night & sensitive, 4)
+            .when(stale & high & (off_hours | export), 5)
+            .when(S.is_failure(c("status"), policy) & high, 6)
+            .otherwise(0))
 
 
 def label_events(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Append is_anomaly, anomaly_type and derived_severity."""
-    return enriched.withColumn("_label", label_expression(policy)).select(
-        *enriched.columns, "_label.is_anomaly", "_label.anomaly_type", "_label.derived_severity")
+    """Append is_anomaly, anomaly_type and derived_severity.
+
+    The rule chain yields one small integer per event; the three label columns
+    are cheap lookups of that code, so the chain is evaluated once per event.
+    """
+    code = F.col("_label_code")
+    kinds = F.array(*[F.lit(k) for k, _ in ARCHETYPES])
+    bands = F.array(*[F.lit(b) for _, b in ARCHETYPES])
+    coded = enriched.withColumn("_label_code", label_code(policy))
+    return coded.select(
+        *enriched.columns,
+        (code > 0).alias("is_anomaly"),
+        F.when(code > 0, F.element_at(kinds, code)).alias("anomaly_type"),
+        F.when(code > 0, F.element_at(bands, code)).otherwise(F.lit("NONE")).alias("derived_severity"))
 
 
 def label_distribution(labelled: DataFrame) -> DataFrame:

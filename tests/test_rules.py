@@ -130,7 +130,7 @@ def test_suppression_edges(spark):
 
 
 def test_golden_incidents(spark):
-    """Published sample incidents: given dimensions, the adjusted score, band and confidence follow."""
+    """Sample incidents: given their dimensions, the adjusted score, band and confidence follow."""
     from auditlake.functions.text import rule_confidence
     golden = [  # (department, day of month, dims, score, severity, confidence)
         ("Executive", 21, (10, 20, 25, 8, 15), 78, "CRITICAL", 89),

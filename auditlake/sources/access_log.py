@@ -43,9 +43,11 @@ def keep_first_arrival(parsed: DataFrame) -> DataFrame:
 
     A ``row_number`` over ``event_id`` ordered by arrival, then by every other
     value, picks the copy; the order is total, so the choice does not depend
-    on input order or split. Event ids are nearly unique, so a map-side
-    partial aggregation would not shrink the data: this plans as one shuffle
-    by event_id and one sort per partition, and no group is large.
+    on input order or split. It plans as one shuffle by event_id and one sort
+    per partition. Because only the first row per id is kept, Spark inserts a
+    partial ``WindowGroupLimit`` before the shuffle: every map partition
+    forwards at most one copy of an id, so even a storm of re-sends of a single
+    record is cut down before it reaches one task.
     """
     value_cols = [c for c in parsed.columns if c not in ("event_id", "timestamp", "_event_time")]
     order_cols = (["received_at"] if "received_at" in value_cols else []) + \

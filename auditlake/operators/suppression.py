@@ -74,14 +74,20 @@ def apply_suppression(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def suppression_all_rules(suppressed: DataFrame) -> DataFrame:
-    """Events per rule, counting every rule that fired (five rows, zero-filled)."""
-    parts = suppressed.select(F.explode(F.split(F.col("suppression_reason"), "; ")).alias("reason"))
-    counts = parts.where(F.col("reason") != "").groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    spark = suppressed.sparkSession
-    reasons = spark.createDataFrame([(i, r) for i, r in enumerate(REASONS)], "ord int, reason string")
-    return (reasons.join(F.broadcast(counts), "reason", "left")
-            .select("ord", "reason", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_events"))
-            .orderBy("ord").drop("ord"))
+    """Events per rule, counting every rule that fired (five rows, zero-filled).
+
+    Events are first grouped by their reason text (a handful of distinct
+    combinations), then each rule's count is a sum over the groups whose
+    '; '-separated parts contain it -- one pass, no exploded rows.
+    """
+    c = F.col
+    by_reason = suppressed.groupBy(c("suppression_reason").alias("r")).agg(F.count(F.lit(1)).alias("k"))
+    parts = F.split(c("r"), "; ")
+    wide = by_reason.agg(*[F.coalesce(F.sum(F.when(F.array_contains(parts, reason), c("k"))), F.lit(0))
+                           .cast("bigint").alias(f"r{i}") for i, reason in enumerate(REASONS)])
+    rows = F.explode(F.array(*[F.struct(F.lit(reason).alias("reason"), c(f"r{i}").alias("n_events"))
+                               for i, reason in enumerate(REASONS)]))
+    return wide.select(rows.alias("x")).select("x.reason", "x.n_events")
 
 
 def suppression_by_rule(suppressed: DataFrame) -> DataFrame:

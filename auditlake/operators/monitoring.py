@@ -55,3 +55,18 @@ def daily_flag_trend(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         F.coalesce(F.sum(F.when(c("f") & (c("sev") == s), c("k"))), F.lit(0)).alias(s) for s in SEVERITIES])
     return wide.unpivot(["event_date"], list(SEVERITIES), "adjusted_severity", "n_flagged").select(
         "event_date", "adjusted_severity", c("n_flagged").cast("bigint"))
+
+
+def model_latency_quantiles(replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per narration model, approximate p50, p90 and p99 reply latency (calls with a reply).
+
+    A Greenwald-Khanna sketch per model keeps the cost constant in the number
+    of calls; the rank error is at most 1/accuracy of the model's calls.
+    """
+    calls = replies.groupBy("event_id", "requested_at", "model").agg(F.min("latency_ms").alias("latency_ms"))
+    answered = calls.where(F.col("latency_ms").isNotNull())
+    q = answered.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("p"))
+    return q.select("model", "n_replies", F.col("p")[0].alias("p50_latency_ms"),
+                    F.col("p")[1].alias("p90_latency_ms"), F.col("p")[2].alias("p99_latency_ms"))

@@ -590,3 +590,8 @@ def analyst_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_flag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from auditlake.operators.monitoring import daily_flag_trend as trend
     return trend(chain(spark, data_dir).suppressed)
+
+
+def model_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators.monitoring import model_latency_quantiles as latency
+    return latency(_replies(spark, data_dir))

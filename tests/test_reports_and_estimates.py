@@ -71,3 +71,36 @@ def test_incident_report_files(spark):
     text = "".join(open(os.path.join(md_dir, f)).read() for f in sorted(os.listdir(md_dir)) if f.startswith("part-"))
     assert text.startswith("# Insider-threat incident report")
     assert text.count("\n## ") == len(rows)
+
+
+def test_latency_quantiles_rank_bound(spark):
+    data = _folder()
+    replies = spark.read.parquet(os.path.join(data, "model_replies.parquet"))
+    calls = replies.dropDuplicates(["event_id", "requested_at"]).where(F.col("latency_ms").isNotNull())
+    by_model = {}
+    for r in calls.select("model", "latency_ms").collect():
+        by_model.setdefault(r.model, []).append(r.latency_ms)
+    got = jobs.model_latency_quantiles(spark, data).collect()
+    assert {r.model for r in got} == set(by_model)
+    for r in got:
+        values = sorted(by_model[r.model])
+        n = len(values)
+        assert r.n_replies == n
+        for q, v in ((0.5, r.p50_latency_ms), (0.9, r.p90_latency_ms), (0.99, r.p99_latency_ms)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - max(1, 0.001 * n) <= q * n <= hi + max(1, 0.001 * n)
+
+
+def test_prompts_one_per_incident(spark):
+    data = _folder()
+    prompts = jobs.build_prompts(spark, data)
+    flagged = jobs.flag_events(spark, data)
+    assert prompts.count() == flagged.count() == prompts.select("event_id").distinct().count()
+    scored = {r.event_id: r for r in jobs.chain(spark, data).suppressed.select(
+        "event_id", "username", "adjusted_risk_score", "resource").collect()}
+    for r in prompts.limit(200).collect():
+        s = scored[r.event_id]
+        assert f"Account: {s.username} " in r.prompt
+        assert f"Risk score: {s.adjusted_risk_score}/100" in r.prompt and s.resource in r.prompt
+        assert r.prompt.rstrip().endswith('"recommended_actions": ["..."]}')

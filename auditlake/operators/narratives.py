@@ -60,8 +60,14 @@ def _merge_reply(df: DataFrame) -> DataFrame:
 
 
 def narrate_with_replies(incidents: DataFrame, replies: DataFrame) -> DataFrame:
-    """Narrate incidents from recorded model replies (latest call per event), falling back per row."""
-    parsed = latest_replies(replies)
+    """Narrate incidents from recorded model replies (latest call per event), falling back per row.
+
+    Replies are first semi-joined to the incidents' ids, so a top-k list or a
+    single incident only aggregates its own replies; the later aggregation and
+    join reuse that partitioning by event_id.
+    """
+    relevant = replies.join(incidents.select("event_id"), "event_id", "left_semi")
+    parsed = latest_replies(relevant)
     packed = parsed.select("event_id", F.struct(*[c for c in parsed.columns if c != "event_id"]).alias("_r"))
     return _merge_reply(incidents.join(packed, "event_id", "left"))
 

@@ -69,7 +69,8 @@ def _best_paths(messages: DataFrame, paths: int) -> DataFrame:
         "tree_id", F.col("message_id").alias("leaf_id"), "rank", F.lit(0).alias("above"), "message_id")
     for k, leap in enumerate(leaps[:-1]):  # a path's message at distance d is reached by the leaps in d's binary digits
         higher = found.join(leap.where("up is not null").select("tree_id", "message_id", "up"), ["tree_id", "message_id"])
-        found = found.union(higher.select("tree_id", "leaf_id", "rank", F.col("above") + (1 << k), F.col("up").alias("message_id")))
+        higher = higher.select("tree_id", "leaf_id", "rank", F.col("above") + (1 << k), F.col("up").alias("message_id"))
+        found = stored(found.union(higher), "paths")  # each leap uses it twice, which would double the plan
     return found
 
 

@@ -58,11 +58,13 @@ def _best_paths(messages: DataFrame, paths: int) -> DataFrame:
     steps = stored(_linked(messages).withColumn("n", F.lit(1)), "replies")
     leaps = [steps]
     while not steps.where("up is not null").isEmpty():
+        # Only paths that haven't reached their root leap on; short trees are done after a few rounds.
         onward = steps.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"),
                               F.col("score").alias("more"), F.col("n").alias("n_more"))
-        steps = stored(steps.join(onward, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("further").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            "leaf", (F.col("n") + F.coalesce("n_more", F.lit(0))).alias("n")), "replies")
+        moved = steps.where("up is not null").join(onward, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("further").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            "leaf", (F.col("n") + F.col("n_more")).alias("n"))
+        steps = stored(steps.where("up is null").union(moved), "replies")
         leaps.append(steps)
     order = Window.partitionBy("tree_id").orderBy((F.col("score") / F.col("n")).desc(), "message_id")
     found = steps.where("leaf").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= paths).select(

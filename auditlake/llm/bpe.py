@@ -71,7 +71,8 @@ def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, np.int32), np.zeros(len(starts), np.int64)
     stretches = pa.LargeStringArray.from_buffers(len(cut), pa.py_buffer(np.append(cut, len(data)).astype(np.int64)), pa.py_buffer(data))
     coded = stretches.dictionary_encode()
-    ids = [x.ids for x in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+    ids = [x.ids for low in range(0, len(coded.dictionary), 4096)  # an encoding holds much more than its ids
+           for x in tokenizer.encode_batch_fast(coded.dictionary.slice(low, 4096).to_pylist(), add_special_tokens=False)]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     table = np.fromiter((i for x in ids for i in x), np.int32, sizes.sum())
     which = np.asarray(coded.indices)

@@ -33,8 +33,12 @@ def parse_date_utc(text: Column) -> Column:
 
 
 def utc_wallclock(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ.
+
+    It is counted from the epoch, because local time is ambiguous when clocks are set back.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.joins import broadcast_if_small
 from auditlake.policy import BEHAVIOR_FEATURES, DEFAULT_POLICY, Policy
 
 
@@ -82,30 +81,6 @@ def user_baselines(profiles: DataFrame, counts: DataFrame, policy: Policy = DEFA
     )
 
 
-def cohort_fallback(baselines: DataFrame, counts: DataFrame, cohort_counts: DataFrame) -> DataFrame:
-    """Known addresses and resources per user, widened by the cohort's for thin or admin users.
-
-    A user's events all count towards its own cohort, so its own values are a
-    subset of the cohort's: a cohort-using user's widened set *is* the
-    cohort's set. The output is therefore the users' own rows for the others,
-    plus a join of the cohort-using users to the cohort's value rows. The
-    user side is broadcast after a size check, so the (possibly huge)
-    cohort value rows stream through in their own partitions instead of
-    being shuffled onto the few cohort keys. No de-duplication shuffle is
-    needed because the two parts cover disjoint users and each part is
-    already distinct.
-    """
-    wanted = F.col("feature").isin("source_ip", "resource")
-    users = baselines.select("user_id", F.coalesce(F.col("cohort"), F.lit("unknown")).alias("cohort"),
-                             "uses_cohort")
-    own = (counts.where(wanted).select("user_id", "feature", "value")
-           .join(users.where(~F.col("uses_cohort")).select("user_id"), "user_id", "left_semi"))
-    widened_users = broadcast_if_small(users.where(F.col("uses_cohort")).select("user_id", "cohort"))
-    cohort_rows = cohort_counts.where(wanted).select("cohort", "feature", "value")
-    inherited = cohort_rows.join(widened_users, "cohort").select("user_id", "feature", "value")
-    return own.unionByName(inherited)
-
-
 def baseline_coverage(baselines: DataFrame) -> DataFrame:
     return baselines.agg(
         F.count(F.lit(1)).alias("n_baselines"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions import text as X
+from auditlake.functions.timeparse import utc_text
 from auditlake.operators.event_ids import dense_positions
 from auditlake.operators.evaluation import flag_events
 from auditlake.operators.replies import latest_replies, parse_reply
@@ -135,7 +136,7 @@ def build_prompts(incidents: DataFrame) -> DataFrame:
         F.lit(", grants ["), grants, F.lit("].\n"),
         F.lit("Event: "), X.txt(c("action")), F.lit(" on "), X.txt(c("resource")), F.lit(" ("),
         X.txt(c("resource_sensitivity")), F.lit(" sensitivity), status "), X.txt(c("status")),
-        F.lit(", at "), X.txt(c("timestamp").cast("string")), F.lit(" ("), X.txt(c("time_classification")),
+        F.lit(", at "), X.txt(utc_text(c("timestamp"))), F.lit(" ("), X.txt(c("time_classification")),
         F.lit("), from "), X.txt(c("source_ip")), F.lit(", an address "), ip_note, F.lit(".\n"),
         F.lit("Risk score: "), X.txt(c("adjusted_risk_score")), F.lit("/100. Signals: "),
         X.txt(c("anomaly_signals")), F.lit(".\n"),

@@ -28,7 +28,12 @@ def _field_type(v: Column, name: str) -> Column:
 
 def parse_reply(reply: Column) -> Column:
     """Struct (parse_ok, severity, confidence, narrative, recommended_actions) of one reply."""
-    v = F.try_parse_json(reply_candidate(reply))
+    # The parser stops after the first value, so the candidate is read as the first of exactly two;
+    # the second is a hash of the candidate, which can't occur in it.
+    candidate = reply_candidate(reply)
+    both = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(',"'), F.md5(candidate), F.lit('"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == F.md5(candidate)) & F.variant_get(both, "$[2]", "variant").isNull()
+    v = F.when(whole, F.variant_get(both, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def absent(name):
@@ -45,7 +50,8 @@ def parse_reply(reply: Column) -> Column:
           & F.coalesce(_field_type(v, "narrative") == "STRING", F.lit(False))
           & F.coalesce(F.length(narrative) > 0, F.lit(False))
           & (absent("severity") | F.coalesce(_field_type(v, "severity") == "STRING", F.lit(False)))
-          & (absent("confidence") | F.coalesce(_field_type(v, "confidence") == "BIGINT", F.lit(False)))
+          & (absent("confidence") | (F.coalesce(_field_type(v, "confidence") == "BIGINT", F.lit(False))
+                                      & F.try_variant_get(v, "$.confidence", "int").isNotNull()))
           & F.coalesce(actions_ok, F.lit(False)))
     ok = F.coalesce(ok, F.lit(False))
     return F.struct(

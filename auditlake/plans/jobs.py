@@ -32,46 +32,29 @@ from auditlake.session import new_run_folder
 from auditlake.sources.access_log import CLEAN_EVENT_COLUMNS
 from auditlake.sources.profiles import PROFILE_OUTPUT_COLUMNS
 from auditlake.sources.sinks import write_csv, write_json, write_parquet, write_partitioned, write_text_lines
-from auditlake.sources.tables import read_table
+from auditlake.sources.tables import read_table, table_path
 from auditlake.streaming.audit_stream import StreamContext, StreamTables
 
 SCORED_OUTPUT = ("event_id",) + SCORE_COLUMNS + SUPPRESSION_COLUMNS
 
 
-# Written audit tables per (application, data folder): a data folder is an immutable
-# snapshot, so within one application its clean inputs and audit table are
-# computed once and every later report reads the written tables.
-_WRITTEN_RUNS: dict = {}
-
-
-def _run_key(spark: SparkSession, data_dir: str) -> tuple:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
-
-
 def fresh_chain(spark: SparkSession, data_dir: str) -> AuditChain:
     """An audit chain computed from the raw tables."""
     return AuditChain(read_table(spark, data_dir, "access_log"), read_table(spark, data_dir, "user_profiles"))
 
 
-def register_run(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Let later reports over ``data_dir`` read the tables a run wrote under ``folder``."""
-    _WRITTEN_RUNS[_run_key(spark, data_dir)] = folder
-
+def chain(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> AuditChain:
+    """The audit chain of a data folder as it is now.
 
-def chain(spark: SparkSession, data_dir: str) -> AuditChain:
-    """The audit chain of a data folder, reading the tables of the latest run in this application.
-
-    The first report over a folder runs the audit once (ingest, enrich, score,
-    suppress, label) and writes it; later reports read the written tables.
+    The audit runs over the raw tables and is written, so that a report that uses
+    it several times computes it once. With ``run_folder``, the folder of an earlier
+    run, its written tables are read instead.
     """
     a = fresh_chain(spark, data_dir)
-    folder = _WRITTEN_RUNS.get(_run_key(spark, data_dir))
-    if folder is None:
-        folder = new_run_folder(spark, "audit")
-        a.write_all(folder)
-        register_run(spark, data_dir, folder)
-        return a.use_written(folder)
-    return a.use_written(folder)
+    if run_folder is None:
+        run_folder = new_run_folder(spark, "audit")
+        a.write_all(run_folder)
+    return a.use_written(run_folder)
 
 
 def _replies(spark, data_dir):
@@ -137,12 +120,6 @@ def user_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, _user_baselines(a), folder, "user_baselines")
 
 
-def cohort_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = chain(spark, data_dir)
-    counts = B.behavior_counts(a.enriched)
-    return B.cohort_fallback(B.user_baselines(a.profiles, counts, a.policy), counts, B.cohort_baselines(a.enriched))
-
-
 def habitual_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain(spark, data_dir).enriched_with_habits.select("event_id", "tc_count", "habitual")
 
@@ -202,7 +179,6 @@ def run_score_and_suppress(spark: SparkSession, data_dir: str, folder: str | Non
     a = fresh_chain(spark, data_dir)
     folder = folder or new_run_folder(spark, "score_and_suppress")
     audit = a.write_all(folder)
-    register_run(spark, data_dir, folder)
     scored_cols = [c for c in audit.columns if c not in SUPPRESSION_COLUMNS + LABEL_COLUMNS + ("tc_count", "habitual")]
     write_csv(audit.select(*scored_cols), os.path.join(folder, "scored_csv"))
     a.suppressed_written = audit
@@ -319,7 +295,6 @@ def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "evaluation_run")
     labelled = a.write_all(folder)
-    register_run(spark, data_dir, folder)
     return run_evaluation(a, read_table(spark, data_dir, "analyst_labels"), folder, labelled)
 
 
@@ -510,7 +485,12 @@ def _stream(spark: SparkSession, data_dir: str, name: str, ctx_for) -> StreamTab
     tables = StreamTables(os.path.join(folder, "stream"))
     raw = read_table(spark, data_dir, "access_log")
     ctx = ctx_for(spark, data_dir, folder)
-    query = start_audit_stream(spark, data_dir, raw.schema, tables, ctx, file_glob="access_log*.parquet")
+    path = table_path(data_dir, "access_log")
+    name = os.path.basename(path)
+    if [os.path.basename(f) for f in raw.inputFiles()] == [name]:  # a stream reads folders, not a single file
+        query = start_audit_stream(spark, data_dir, raw.schema, tables, ctx, file_glob=name)
+    else:
+        query = start_audit_stream(spark, path, raw.schema, tables, ctx)
     query.awaitTermination()
     return tables
 

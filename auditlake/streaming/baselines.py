@@ -1,8 +1,8 @@
 """Incremental behaviour counts: fold new events into stored counts, once per batch id.
 
 The store keeps an immutable base count table plus one delta count table per
-batch id. Applying a batch overwrites that batch's delta, so applying the same
-batch id again changes nothing; the current counts are the sum of base and
+batch id. A batch id that was applied before is skipped, so applying it again
+changes nothing, whatever events come with it; the current counts are the sum of base and
 deltas, which is a small aggregate over compact count rows rather than a
 rebuild from the full event history.
 """
@@ -24,8 +24,9 @@ def store_base_counts(counts: DataFrame, store: str) -> None:
 
 def apply_count_batch(spark: SparkSession, store: str, new_enriched: DataFrame, batch_id: int) -> None:
     """Record the behaviour counts of one batch of newly arrived, enriched events."""
-    delta = behavior_counts(new_enriched)
-    delta.write.mode("overwrite").parquet(os.path.join(store, "deltas", f"{BATCH_COLUMN}={batch_id}"))
+    folder = os.path.join(store, "deltas", f"{BATCH_COLUMN}={batch_id}")
+    if read_if_present(spark, folder) is None:
+        behavior_counts(new_enriched).write.mode("overwrite").parquet(folder)
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:

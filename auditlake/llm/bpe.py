@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts, and decoding, exactly as the tokenizers library does them.
 
 Most texts consist of short stretches that a tokenizer never merges across: a
-space before a visible character always begins a new one. Each distinct stretch
-of a batch is encoded once.
+space before a visible character always begins a new one. A worker encodes each
+distinct stretch once and remembers its ids, up to a bound.
 
 A long text is taken apart so that its parts are encoded in parallel tasks. It
 may hold unsplit text: one stretch without any place where the tokenizer splits
@@ -19,10 +19,11 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +32,8 @@ from auditlake.llm.byte_words import parts, text_bytes
 
 # Characters of text, or bytes of unsplit text, that one task encodes in one piece.
 PIECE = 1 << 15
+# Bytes of distinct stretches whose ids a worker remembers before it begins anew.
+MOST_KNOWN = 16 << 20
 
 
 @functools.lru_cache(maxsize=4)
@@ -60,26 +63,70 @@ def _begins_stretch() -> np.ndarray:
 _VISIBLE = _begins_stretch()
 
 
+class _Stretches:
+    """The token ids of the stretches that a worker has met, so that a word is encoded once and not in every batch."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = _tokenizer(definition)
+        # A special token whose string can stand between stretches: the tokenizer encodes what is on either side alone.
+        self._between = next(((x.content, i) for i, x in self._tokenizer.get_added_tokens_decoder().items()
+                              if x.special and not (x.lstrip or x.rstrip or x.single_word or x.normalized)), None)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._strings = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def find(self, strings: pa.Array) -> np.ndarray:
+        """The number of each distinct string; that of number k has the ids from ``ends[k]`` up to ``ends[k + 1]``."""
+        if self._strings.nbytes > MOST_KNOWN:
+            self._forget()
+        new = strings.filter(pc.invert(pc.is_in(strings, value_set=self._strings)))
+        if self._between:
+            alone = pc.match_substring(new, self._between[0][0])
+            self._learn(new.filter(pc.invert(alone)), self._encode_joined)
+            new = new.filter(alone)
+        self._learn(new, self._encode_each)
+        return np.asarray(pc.index_in(strings, value_set=self._strings)).astype(np.int64)
+
+    def _learn(self, new: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        coded = [encode(new.slice(low, 4096).to_pylist()) for low in range(0, len(new), 4096)]
+        self._strings = pa.concat_arrays([self._strings, new])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *(n for _, n in coded)])))
+
+    def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(x.ids, np.int32) for x in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_joined(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text, number = self._between
+        joined = [text.join([*strings[low: low + 256], ""]) for low in range(0, len(strings), 256)]
+        ids, _ = self._encode_each(joined)
+        ends = np.flatnonzero(ids == number)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+_stretches = functools.lru_cache(maxsize=4)(_Stretches)
+
+
 def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """All token ids in a row, and where each text's begin (with their number); null is empty."""
-    tokenizer = _tokenizer(definition)
     data, starts = text_bytes(texts)
-    cut = np.flatnonzero((data[:-1] == 0x20) & _VISIBLE[data[1:]])
-    cut = np.union1d(cut, starts[:-1])
-    cut = cut[cut < len(data)]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+    begins[starts] = True
+    cut = np.flatnonzero(begins[:-1])
     if not len(cut):
         return np.zeros(0, np.int32), np.zeros(len(starts), np.int64)
-    stretches = pa.LargeStringArray.from_buffers(len(cut), pa.py_buffer(np.append(cut, len(data)).astype(np.int64)), pa.py_buffer(data))
-    coded = stretches.dictionary_encode()
-    ids = [x.ids for low in range(0, len(coded.dictionary), 4096)  # an encoding holds much more than its ids
-           for x in tokenizer.encode_batch_fast(coded.dictionary.slice(low, 4096).to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    table = np.fromiter((i for x in ids for i in x), np.int32, sizes.sum())
-    which = np.asarray(coded.indices)
-    n = sizes[which]
+    strings = pa.LargeStringArray.from_buffers(len(cut), pa.py_buffer(np.append(cut, len(data)).astype(np.int64)), pa.py_buffer(data))
+    coded = strings.dictionary_encode()
+    known = _stretches(definition)
+    which = known.find(coded.dictionary)[np.asarray(coded.indices)]
+    n = np.diff(known.ends)[which]
     ends = np.cumsum(n)
-    source = np.arange(n.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - n), n)
-    return table[source], np.append(0, ends)[np.searchsorted(cut, starts)]
+    source = np.arange(n.sum()) + np.repeat(known.ends[which] - (ends - n), n)
+    return known.ids[source], np.append(0, ends)[np.searchsorted(cut, starts)]
 
 
 def pieces(text: str, definition: str, size: int = PIECE) -> Iterator[tuple[str, bool, bool]]:

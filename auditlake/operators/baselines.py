@@ -8,7 +8,7 @@ because they are nearly unique per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.policy import BEHAVIOR_FEATURES, DEFAULT_POLICY, Policy
@@ -38,10 +38,10 @@ def cohort_baselines(enriched: DataFrame) -> DataFrame:
     return counts.unionByName(totals)
 
 
-def _counts_map(counts: DataFrame, feature: str, name: str) -> DataFrame:
-    return (counts.where(F.col("feature") == feature)
-            .groupBy("user_id")
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("value", "n")))).alias(name)))
+def _small_map(feature: str):
+    """Counts by value of a feature with few values, as a map."""
+    entry = F.when(F.col("feature") == feature, F.struct("value", "n"))
+    return F.map_from_entries(F.sort_array(F.collect_list(entry)))
 
 
 def user_baselines(profiles: DataFrame, counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -55,13 +55,12 @@ def user_baselines(profiles: DataFrame, counts: DataFrame, policy: Policy = DEFA
         F.sum(F.when(F.col("feature") == "time_classification", F.col("n"))).alias("event_count"),
         F.count_if(F.col("feature") == "source_ip").alias("n_ips"),
         F.count_if(F.col("feature") == "resource").alias("n_resources"),
+        _small_map("time_classification").alias("time_counts"),
+        _small_map("action").alias("action_counts"),
+        _small_map("resource_sensitivity").alias("sensitivity_counts"),
     )
     empty_map = F.create_map().cast("map<string,bigint>")
-    out = (profiles.select("user_id", "privilege_level", "tenure_months")
-           .join(per_user, "user_id", "left")
-           .join(_counts_map(counts, "time_classification", "time_counts"), "user_id", "left")
-           .join(_counts_map(counts, "action", "action_counts"), "user_id", "left")
-           .join(_counts_map(counts, "resource_sensitivity", "sensitivity_counts"), "user_id", "left"))
+    out = profiles.select("user_id", "privilege_level", "tenure_months").join(per_user, "user_id", "left")
     event_count = F.coalesce(F.col("event_count"), F.lit(0)).cast("bigint")
     low = event_count < policy.low_confidence_events
     is_admin = F.coalesce(F.col("privilege_level") == F.lit(policy.admin_privilege), F.lit(False))
@@ -81,6 +80,30 @@ def user_baselines(profiles: DataFrame, counts: DataFrame, policy: Policy = DEFA
     )
 
 
+def user_time_profile(counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per user and time class: the events, their share of all the user's events, and whether the class is habitual."""
+    n = F.col("n")
+    return counts.where(F.col("feature") == "time_classification").select(
+        "user_id", F.col("value").alias("time_classification"), n.alias("n_events"),
+        (n / F.sum("n").over(Window.partitionBy("user_id"))).alias("share"),
+        (n >= policy.habitual_min_count).alias("habitual"))
+
+
+def known_set_sizes(baselines: DataFrame, cohort_counts: DataFrame) -> DataFrame:
+    """Per profile, how many addresses and resources count as known.
+
+    Accounts that fall back on their cohort know all that the cohort has used,
+    which includes their own values; so the sets needn't be built to be counted.
+    """
+    sizes = cohort_counts.groupBy("cohort").agg(
+        F.count_if(F.col("feature") == "source_ip").alias("cohort_ips"),
+        F.count_if(F.col("feature") == "resource").alias("cohort_resources"))
+    rows = baselines.join(sizes, "cohort", "left")
+    return rows.select("user_id", "uses_cohort", *[
+        F.when(F.col("uses_cohort"), F.coalesce(f"cohort_{name}", f"n_{name}")).otherwise(F.col(f"n_{name}"))
+        .alias(f"n_known_{name}") for name in ("ips", "resources")])
+
+
 def baseline_coverage(baselines: DataFrame) -> DataFrame:
     return baselines.agg(
         F.count(F.lit(1)).alias("n_baselines"),
@@ -92,7 +115,6 @@ def baseline_coverage(baselines: DataFrame) -> DataFrame:
 
 def most_active_users(baselines: DataFrame, k: int = 3) -> DataFrame:
     top = baselines.orderBy(F.col("event_count").desc(), F.col("user_id").asc()).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("event_count").desc(), F.col("user_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "event_count",
                       "n_ips", "n_resources", "low_confidence", "time_counts")

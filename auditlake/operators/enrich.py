@@ -21,16 +21,14 @@ ENRICHED_COLUMNS = CLEAN_EVENT_COLUMNS + (
 )
 
 
-def enrich_events(events: DataFrame, profiles: DataFrame, user_features: DataFrame | None = None) -> DataFrame:
+def enrich_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Join events to profiles, mark unmatched events and fill missing text with 'unknown'.
 
-    ``user_features`` may carry extra per-user columns keyed by ``user_id``
-    (for example time-class counts); they are joined in the same pass so the
-    event table is shuffled once.
+    Other columns of ``profiles``, such as time-class counts, are kept. Join them
+    beforehand and write the result: adaptive execution splits a very busy account
+    only if both sides of this join come straight from a shuffle.
     """
     right = profiles.drop("username").withColumn("_matched", F.lit(True))
-    if user_features is not None:
-        right = right.join(user_features, "user_id", "left")
     joined = events.join(right, "user_id", "left")
     missing = F.col("_matched").isNull()
     out = joined.withColumn("profile_missing", missing).drop("_matched")

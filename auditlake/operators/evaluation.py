@@ -6,7 +6,8 @@ is one conditional aggregate with no per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.policy import DEFAULT_POLICY, Policy
@@ -28,28 +29,32 @@ def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def _sum_where(condition) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("k"))), F.lit(0)).cast("bigint")
+
+
+def _confusion_sums() -> list[Column]:
+    """Confusion counts over groups of ``k`` events with the flag ``p`` and the label ``y``; without a flag none counts."""
+    p, y = F.col("p"), F.col("y")
+    sums = {"tp": p & y, "fp": p & ~y, "fn": ~p & y, "tn": ~p & ~y, "flagged": p, "n": p.isNotNull()}
+    return [_sum_where(condition).alias(name) for name, condition in sums.items()]
+
+
+def _rates() -> list[Column]:
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return [_ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+            _ratio(2 * tp, 2 * tp + fp + fn).alias("f1")]
+
+
 def confusion(df: DataFrame, label: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """tp, fp, fn, tn, flagged, n, precision, recall, f1 of flagging vs a boolean label.
 
     Events are grouped by (flagged, label) first -- four groups -- so the score
     and label expressions run once per event before the tiny final sums.
     """
-    c = F.col
-    cells = df.groupBy(flagged(policy).alias("p"), F.coalesce(c(label), F.lit(False)).alias("y")).agg(
+    cells = df.groupBy(flagged(policy).alias("p"), F.coalesce(F.col(label), F.lit(False)).alias("y")).agg(
         F.count(F.lit(1)).alias("k"))
-
-    def total(cond):
-        return F.coalesce(F.sum(F.when(cond, c("k"))), F.lit(0)).cast("bigint")
-
-    counts = cells.agg(
-        total(c("p") & c("y")).alias("tp"), total(c("p") & ~c("y")).alias("fp"),
-        total(~c("p") & c("y")).alias("fn"), total(~c("p") & ~c("y")).alias("tn"),
-        total(c("p")).alias("flagged"), total(F.lit(True)).alias("n"))
-    return counts.select(
-        "tp", "fp", "fn", "tn", "flagged", "n",
-        _ratio(c("tp"), c("tp") + c("fp")).alias("precision"),
-        _ratio(c("tp"), c("tp") + c("fn")).alias("recall"),
-        _ratio(2 * c("tp"), 2 * c("tp") + c("fp") + c("fn")).alias("f1"))
+    return cells.agg(*_confusion_sums()).select("*", *_rates())
 
 
 def severity_cells(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -103,24 +108,35 @@ def latest_verdicts(analyst_labels: DataFrame) -> DataFrame:
 def eval_external(scored: DataFrame, analyst_labels: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Confusion against the latest analyst verdicts, plus verdicts for unknown records."""
     verdicts = latest_verdicts(analyst_labels).where(F.col("is_anomaly").isNotNull())
-    ids = scored.select("event_id", "adjusted_risk_score")
-    matched = ids.join(verdicts, "event_id", "inner")
-    unmatched = verdicts.join(ids, "event_id", "left_anti").agg(
-        F.count_distinct("event_id").alias("unmatched_labels")).scalar()
-    return confusion(matched, "is_anomaly", policy).withColumn("unmatched_labels", unmatched)
+    judged = verdicts.join(scored.select("event_id", flagged(policy).alias("p")), "event_id", "left")
+    cells = judged.groupBy("p", F.col("is_anomaly").alias("y")).agg(F.count(F.lit(1)).alias("k"))
+    return cells.agg(*_confusion_sums(), _sum_where(F.col("p").isNull()).alias("unmatched_labels")).select(
+        "tp", "fp", "fn", "tn", "flagged", "n", *_rates(), "unmatched_labels")
+
+
+def calibrate_scores(scored: DataFrame, analyst_labels: DataFrame) -> DataFrame:
+    """Per adjusted score: judged events, anomalies among them, and the probability of one, which never falls as scores rise."""
+    verdicts = latest_verdicts(analyst_labels).where(F.col("is_anomaly").isNotNull())
+    per_score = scored.select("event_id", "adjusted_risk_score").join(verdicts, "event_id").groupBy("adjusted_risk_score").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_anomaly").alias("n_anomalies"))
+    points = per_score.select("*", F.col("adjusted_risk_score").cast("double").alias("score"),
+                              (F.col("n_anomalies") / F.col("n")).alias("rate"), F.col("n").cast("double").alias("weight"))
+    if points.isEmpty():
+        return per_score.withColumn("probability", F.lit(None).cast("double"))
+    model = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="probability").fit(points)
+    return model.transform(points).select("adjusted_risk_score", "n", "n_anomalies", "probability")
 
 
 def evaluation_summary(labelled: DataFrame, analyst_labels: DataFrame | None,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All tiers in one row, with targets_met on tier 2; external columns null without labels."""
     c = F.col
-    tier2 = confusion(labelled, "is_anomaly", policy)
-    tier1 = eval_critical_recall(labelled, policy).select(
-        F.struct("critical_anomalies", "caught").alias("t")).scalar()
-    out = tier2.select("*", tier1.alias("t")).select(
-        "tp", "fp", "fn", "tn", "flagged", "n", "precision", "recall", "f1",
-        c("t.critical_anomalies").alias("critical_anomalies"), c("t.caught").alias("caught"),
-        F.try_divide(c("t.caught").cast("double"), c("t.critical_anomalies").cast("double")).alias("critical_recall"),
+    cells = labelled.groupBy(flagged(policy).alias("p"), F.coalesce(c("is_anomaly"), F.lit(False)).alias("y"),
+                             (c("derived_severity") == "CRITICAL").alias("critical")).agg(F.count(F.lit(1)).alias("k"))
+    sums = cells.agg(*_confusion_sums(), _sum_where(c("critical")).alias("critical_anomalies"),
+                     _sum_where(c("critical") & c("p")).alias("caught"))
+    out = sums.select("tp", "fp", "fn", "tn", "flagged", "n", *_rates(), "critical_anomalies", "caught").select(
+        "*", F.try_divide(c("caught").cast("double"), c("critical_anomalies").cast("double")).alias("critical_recall"),
         ((c("precision") >= policy.target_precision) & (c("recall") >= policy.target_recall)
          & (c("f1") >= policy.target_f1)).alias("targets_met"))
     if analyst_labels is None:

@@ -1,13 +1,13 @@
 """Incident narratives: rule-based text, model replies with fallback, ranked lists.
 
 The narration model is represented by its recorded replies (or any function
-applied with ``narrate_with_function``); every row whose reply is missing or
+applied with ``narrate_by_calls``); every row whose reply is missing or
 unusable falls back to the deterministic rule narrative, per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,27 +73,32 @@ def narrate_with_replies(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     return _merge_reply(incidents.join(packed, "event_id", "left"))
 
 
-def narrate_with_function(incidents: DataFrame, prompt_col: str,
-                          call: Callable[[pd.Series], pd.Series]) -> DataFrame:
-    """Narrate with a caller-supplied batch model call, run inside ``mapInPandas``.
+def narrate_by_calls(incidents: DataFrame, call: Callable[[dict], str], inputs: Sequence[str] = ("event_id", "prompt")) -> DataFrame:
+    """Narrate by calling a model once per incident; ``call`` is given the columns ``inputs`` and returns a reply text.
 
-    ``call`` maps a Series of prompts to a Series of raw reply texts. A batch
-    that raises gets null replies, so those rows fall back to the rule
-    narrative. Results should be written once before reuse, since each
-    recomputation repeats the calls.
+    A call that raises or returns nothing costs only its own incident: that row
+    falls back to the rule narrative, has ``call_status`` 'failed' and keeps the
+    ``error``. Write the result before using it twice, since each recomputation
+    repeats the calls.
     """
-    keyed = incidents.select("event_id", prompt_col)
-
     def run(batches):
         for pdf in batches:
-            try:
-                replies = pd.Series(call(pdf[prompt_col]), index=pdf.index).astype(object)
-            except Exception:
-                replies = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
-            yield pd.DataFrame({"event_id": pdf["event_id"], "reply": replies})
-
-    answered = keyed.mapInPandas(run, "event_id long, reply string")
-    packed = answered.select("event_id", parse_reply(F.col("reply")).alias("_r"))
+            rows = []
+            for incident in pdf.to_dict("records"):
+                reply = error = None
+                try:
+                    reply = call({name: incident[name] for name in inputs})
+                    if reply is None:
+                        error = "the model gave no reply"
+                except Exception as failure:  # whatever a caller's function may raise
+                    error = f"{type(failure).__name__}: {failure}"
+                rows.append((incident["event_id"], reply, error))
+            yield pd.DataFrame(rows, columns=["event_id", "reply", "error"])
+
+    asked = incidents.select(*dict.fromkeys(["event_id", *inputs]))
+    answered = asked.mapInPandas(run, "event_id long, reply string, error string")
+    status = F.when(F.col("error").isNotNull(), "failed").when(F.col("_r.parse_ok"), "ok").otherwise("unusable")
+    packed = answered.select("event_id", "error", parse_reply(F.col("reply")).alias("_r")).withColumn("call_status", status)
     return _merge_reply(incidents.join(packed, "event_id", "left"))
 
 

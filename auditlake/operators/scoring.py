@@ -19,7 +19,7 @@ def user_time_counts(history_events: DataFrame) -> DataFrame:
     """Per user, a map from time class ('unknown' for null) to its event count.
 
     Built from clean events before enrichment, so it can ride along the one
-    profile join (``enrich_events(user_features=...)``) instead of needing a
+    profile join (``enrich_events``) instead of needing a
     second join of the event table. Only users with a profile ever match it.
     """
     tc = F.coalesce(F.col("time_classification"), F.lit("unknown"))

@@ -93,11 +93,7 @@ def suppression_all_rules(suppressed: DataFrame) -> DataFrame:
 def suppression_by_rule(suppressed: DataFrame) -> DataFrame:
     """Suppressed events by the first reason, cut before ' (' and then before ';'."""
     first = F.substring_index(F.substring_index(F.col("suppression_reason"), " (", 1), ";", 1)
-    grouped = suppressed.groupBy(F.col("suppressed").alias("s"), first.alias("rule")).agg(
-        F.count(F.lit(1)).alias("n_events"))
-    # The test reads the aggregate's count, so Catalyst keeps it above the
-    # aggregate instead of inlining the whole rule expression into a scan filter.
-    return grouped.where(F.col("n_events") * F.col("s").cast("int") > 0).select("rule", "n_events")
+    return suppressed.where("suppressed").groupBy(first.alias("rule")).agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def suppression_impact(suppressed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -13,13 +13,13 @@ import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from auditlake.operators.enrich import enrich_events, enriched_view
 from auditlake.operators.labels import label_events
 from auditlake.operators.scoring import habits_from_counts, score_events, user_time_counts
 from auditlake.operators.suppression import apply_suppression
 from auditlake.policy import DEFAULT_POLICY, Policy
+from auditlake.session import new_run_folder
 from auditlake.sources.access_log import IngestedLog, ingest_access_log
 from auditlake.sources.profiles import IngestedProfiles, default_as_of, ingest_profiles
 from auditlake.sources.sinks import write_parquet
@@ -109,9 +109,18 @@ class AuditChain:
 
     # ------------------------------------------------------------------ enrich + habits
     def enriched_against(self, history_events: DataFrame | None = None) -> DataFrame:
-        """Enriched events carrying tc_count/habitual from ``history_events`` (default: all events)."""
+        """Enriched events carrying tc_count/habitual from ``history_events`` (default: all events).
+
+        Once the inputs are written, so is the table of users that the events are
+        joined to: adaptive execution splits a very busy account only in a join
+        whose both sides come straight from a shuffle.
+        """
         counts = user_time_counts(self.events if history_events is None else history_events)
-        enriched = enrich_events(self.events, self.profiles, user_features=counts)
+        users = self.profiles.join(counts, "user_id", "left")
+        if self._profiles_override is not None:
+            spark = self.raw_log.sparkSession
+            users = spark.read.parquet(write_parquet(users, new_run_folder(spark, "users")))
+        enriched = enrich_events(self.events, users)
         return habits_from_counts(enriched, self.policy)
 
     @cached_property
@@ -143,11 +152,3 @@ class AuditChain:
         if self._audit_override is not None:
             return self._audit_override
         return label_events(self.suppressed, self.policy)
-
-
-def events_before(events: DataFrame, cut) -> DataFrame:
-    return events.where(F.col("timestamp") < F.lit(cut).cast("timestamp"))
-
-
-def events_from(events: DataFrame, cut) -> DataFrame:
-    return events.where(F.col("timestamp") >= F.lit(cut).cast("timestamp"))

@@ -17,6 +17,7 @@ from auditlake.operators import baselines as B
 from auditlake.operators import dashboard as V
 from auditlake.operators import evaluation as E
 from auditlake.operators import exploration as P
+from auditlake.operators import investigation as I
 from auditlake.operators import narratives as N
 from auditlake.operators.adhoc import ADHOC_COLUMNS, adhoc_score
 from auditlake.operators.compare import diff_runs as diff_tables
@@ -26,7 +27,7 @@ from auditlake.operators.scoring import SCORE_COLUMNS, score_events as score_enr
 from auditlake.operators.suppression import SUPPRESSION_COLUMNS
 from auditlake.operators import suppression as R
 from auditlake.operators.labels import LABEL_COLUMNS, label_distribution as label_summary
-from auditlake.plans.audit import AuditChain, events_before, events_from
+from auditlake.plans.audit import AuditChain
 from auditlake.plans.report import incident_records, markdown_report
 from auditlake.session import new_run_folder
 from auditlake.sources.access_log import CLEAN_EVENT_COLUMNS
@@ -128,6 +129,18 @@ def known_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.known_ip(chain(spark, data_dir).enriched).select("event_id", "ip_known")
 
 
+def user_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user works: the share of events in each time class, which explains time discounts."""
+    a = chain(spark, data_dir)
+    return B.user_time_profile(B.behavior_counts(a.enriched), a.policy)
+
+
+def known_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses and resources count as known for each profile, its cohort's included where it inherits them."""
+    a = chain(spark, data_dir)
+    return B.known_set_sizes(_user_baselines(a), B.cohort_baselines(a.enriched))
+
+
 def baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.baseline_coverage(_user_baselines(chain(spark, data_dir)))
 
@@ -276,6 +289,11 @@ def eval_external(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.eval_external(chain(spark, data_dir).suppressed, read_table(spark, data_dir, "analyst_labels"))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely an event with a given score is an anomaly, learned from analyst verdicts."""
+    return E.calibrate_scores(chain(spark, data_dir).suppressed, read_table(spark, data_dir, "analyst_labels"))
+
+
 def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str,
                    labelled: DataFrame | None = None) -> DataFrame:
     """Write the label table and per-severity recall; return the one-row evaluation."""
@@ -378,6 +396,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.pipeline_summary(a.suppressed_written, n_narrated, targets)
 
 
+# ------------------------------------------------------------------ investigation
+
+def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged incidents of one user that lie close in time, as cases to work through."""
+    return I.incident_cases(chain(spark, data_dir).suppressed)
+
+
+def review_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants that nobody uses, and access without a grant."""
+    a = fresh_chain(spark, data_dir)
+    return I.review_access_grants(a.profiles, a.events)
+
+
 # ------------------------------------------------------------------ narratives and report
 
 NARRATE_FLAGGED_COLUMNS = ("rank", "event_id", "adjusted_risk_score", "adjusted_severity", "llm_severity",
@@ -398,6 +429,25 @@ def narrate_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.narrate_with_replies(flagged, _replies(spark, data_dir)).select("event_id", *N.NARRATIVE_COLUMNS)
 
 
+def narrate_by_calls(spark: SparkSession, data_dir: str, call=None) -> DataFrame:
+    """Call a model once per flagged incident, and keep each failed call's error.
+
+    ``call`` is given a dictionary with ``event_id``, ``prompt`` and ``recorded``, the latest recorded reply. By default
+    that reply is replayed.
+    """
+    def replay(incident: dict) -> str:
+        if incident["recorded"] is None:
+            raise LookupError("no reply is recorded for this event")
+        return incident["recorded"]
+
+    flagged = E.flag_events(B.known_ip(chain(spark, data_dir).suppressed))
+    recorded = _replies(spark, data_dir).groupBy("event_id").agg(F.max_by("reply", "requested_at").alias("recorded"))
+    asked = flagged.join(N.build_prompts(flagged), "event_id").join(recorded, "event_id", "left")
+    narrated = N.narrate_by_calls(asked, call or replay, ("event_id", "prompt", "recorded"))
+    folder = new_run_folder(spark, "narrate_by_calls")
+    return _written(spark, narrated.select("event_id", "call_status", "error", *N.NARRATIVE_COLUMNS), folder, "narratives")
+
+
 def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.with_recommended_actions(chain(spark, data_dir).suppressed).select("event_id", "recommended_actions")
 
@@ -499,9 +549,8 @@ def _stored_scoring_inputs(spark: SparkSession, data_dir: str, folder: str, **fl
     """Profiles and time-class counts built beforehand over the whole log, written and read back."""
     from auditlake.operators.scoring import user_time_counts
     a = chain(spark, data_dir)
-    profiles = _written(spark, a.profiles, folder, "stored_profiles")
-    counts = _written(spark, user_time_counts(a.events), folder, "stored_time_counts")
-    return StreamContext(profiles=profiles, time_counts=counts, **flags)
+    users = _written(spark, a.profiles.join(user_time_counts(a.events), "user_id", "left"), folder, "stored_users")
+    return StreamContext(profiles=users, **flags)
 
 
 def stream_ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,10 @@ def write_text_lines(lines: DataFrame, order_col: str, text_col: str, path: str)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``; other partitions stay as they are.
+
+    Rows are brought together by partition first, so that each has few files; large ones are split over several tasks.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return path

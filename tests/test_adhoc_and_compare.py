@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from auditlake.operators.adhoc import adhoc_score
 from auditlake.operators.compare import diff_runs
-from auditlake.operators.narratives import narrate_with_function, rule_narratives
+from auditlake.operators.narratives import narrate_by_calls, rule_narratives
 from auditlake.operators.scoring import score_events
 from auditlake.operators.suppression import apply_suppression
 from tests.rows import frame
@@ -45,19 +44,17 @@ def test_diff_runs_against_brute_force(spark):
 def test_model_function_with_fallback(spark):
     flagged = apply_suppression(score_events(frame(spark, [
         {"time_classification": "night", "action": "export_data", "resource": "HRIS"},
+        {"time_classification": "night", "action": "export_data", "resource": "SIEM"},
         {"time_classification": "night", "action": "export_data", "resource": "SIEM"}])))
     prompts = flagged.withColumn("prompt", F.concat(F.lit("event "), F.col("event_id").cast("string")))
 
-    def model(batch: pd.Series) -> pd.Series:
-        # Made-up replies for the test: one usable, one truncated.
-        return batch.map(lambda p: '{"narrative": "ok", "confidence": 90}' if p.endswith("1") else '{"narr')
+    def model(incident: dict) -> str:
+        # Made-up replies for the test: one usable, one truncated, and a failure for any other event.
+        return {"event 1": '{"narrative": "ok", "confidence": 90}', "event 2": '{"narr'}[incident["prompt"]]
 
-    got = {r.event_id: r for r in narrate_with_function(prompts, "prompt", model).collect()}
+    got = {r.event_id: r for r in narrate_by_calls(prompts, model).collect()}
     assert got[1].narrative_source == "model" and got[1].llm_narrative == "ok" and got[1].llm_confidence == 90
     fallback = {r.event_id: r for r in rule_narratives(prompts).collect()}
     assert got[2].narrative_source == "fallback" and got[2].llm_narrative == fallback[2].llm_narrative
-
-    def broken(batch: pd.Series) -> pd.Series:
-        raise RuntimeError("model unavailable")
-
-    assert {r.narrative_source for r in narrate_with_function(prompts, "prompt", broken).collect()} == {"fallback"}
+    assert {e: r.call_status for e, r in got.items()} == {1: "ok", 2: "unusable", 3: "failed"}
+    assert got[1].error is None and "event 3" in got[3].error and got[3].llm_narrative == fallback[3].llm_narrative

@@ -181,6 +181,12 @@ def concatenate(left: list[int], right: list[int], definition: str) -> list[int]
         size *= 2
 
 
+def _apart(lists: pa.Array) -> list[np.ndarray]:
+    """The lists of a column one by one, without making a Python object of each number; null is empty."""
+    ends = np.cumsum(np.asarray(pc.fill_null(lists.value_lengths(), 0)))
+    return np.split(np.asarray(lists.flatten()), ends[:-1]) if len(lists) else []
+
+
 def _tree(runs: list[list[int]], definition: str) -> list[int]:
     while len(runs) > 1:
         pairs = [concatenate(a, b, definition) for a, b in zip(runs[::2], runs[1::2], strict=False)]
@@ -206,13 +212,14 @@ def _encode_long(docs: DataFrame, definition, size: int) -> DataFrame:
 
     def together(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        runs: list[list] = []
-        for joined, ids in zip(rows["joined"].to_pylist(), rows["ids"].to_pylist(), strict=True):
+        runs: list[list[np.ndarray]] = []
+        for joined, ids in zip(rows["joined"].to_pylist(), _apart(rows["ids"].combine_chunks()), strict=True):
             if joined:
                 runs[-1].append(ids)
             else:
                 runs.append([ids])
-        ids = [i for run in runs for i in _tree(run, definition.value)]
+        ids = np.concatenate([run[0] if len(run) == 1 else np.array(_tree([x.tolist() for x in run], definition.value), np.int32)
+                              for run in runs])
         return pa.table({"doc_id": rows["doc_id"][:1], "ids": pa.array([ids], pa.list_(pa.int32()))})
 
     cut_up = docs.mapInArrow(cut, "doc_id long, place long, piece string, unsplit boolean, joined boolean")
@@ -246,8 +253,7 @@ def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(definition.value)
-        return pa.array([tokenizer.decode(x or [], skip_special_tokens=False) for part in range(0, len(ids), 256)
-                         for x in ids.slice(part, 256).to_pylist()], pa.string())
+        return pa.array([tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in _apart(ids)], pa.string())
     return coded.withColumn("decoded", text_of("ids"))
 
 

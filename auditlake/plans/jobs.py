@@ -31,6 +31,7 @@ from auditlake.plans.audit import AuditChain
 from auditlake.plans.report import incident_records, markdown_report
 from auditlake.session import new_run_folder
 from auditlake.sources.access_log import CLEAN_EVENT_COLUMNS
+from auditlake.sources.csv_exports import read_access_log_csv, read_profiles_csv
 from auditlake.sources.profiles import PROFILE_OUTPUT_COLUMNS
 from auditlake.sources.sinks import write_csv, write_json, write_parquet, write_partitioned, write_text_lines
 from auditlake.sources.tables import read_table, table_path
@@ -93,6 +94,14 @@ def build_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, a.enriched, folder, "enriched")
 
 
+def enrich_csv_exports(spark: SparkSession, access_log: str, user_profiles: str) -> DataFrame:
+    """Build and write the enriched table, and both quarantines, from CSV exports at the two paths."""
+    a = AuditChain(read_access_log_csv(spark, access_log), read_profiles_csv(spark, user_profiles))
+    folder = new_run_folder(spark, "enrich_csv_exports")
+    a.materialize(os.path.join(folder, "inputs"))
+    return _written(spark, a.enriched, folder, "enriched")
+
+
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_event_ids(chain(spark, data_dir).events)
 

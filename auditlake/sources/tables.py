@@ -30,12 +30,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder by name."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with its header, every column as text.
-
-    A CSV schema binds by position, so columns are kept as strings and cast by
-    name afterwards by the ingest operators.
-    """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)

@@ -3,8 +3,10 @@
 Written rules come first. What they leave open is decided by path templates:
 the paths of each host form a tree in which segments that vary, such as article
 numbers, become wildcards. Branches of one form that differ no more than chance
-explains are merged. A template is rejected if too few of its judged pages are
-good. Everything is a DataFrame expression.
+explains are merged. Pages on which the rules' verdicts differ, or of which only
+some have one, are in separate trees, so a rule never reaches further than it is
+written. A template is rejected if too few of its judged pages are good and the bad
+ones make up much of all its pages. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ LEAST_PAGES, LEAST_SHARE = 5, 0.02
 ERRORS = 3.0
 # Least share of good pages, each template counting one good and one bad page more than it has.
 LEAST_PURITY = 0.3
+# Least share of bad pages among all pages of a rejected template, judged or not.
+LEAST_BAD = 0.5
+# What a path tree is for: a host, and the rules' verdict on its pages.
+TREE = ("host", "_ruled")
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,15 +51,15 @@ def _rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Adds each page's path template, found level by level from the root of its host's tree."""
+    """Adds each page's path template, found level by level from the root of its tree."""
     found = pages.withColumns({"template": F.lit(""), "_segments": F.filter(F.split("path", "/"), lambda s: s != "")})
     for level in range(DEPTH):
         found = found.withColumn("_next", F.get("_segments", F.lit(level)))
-        nodes = found.where(F.col("_next").isNotNull()).groupBy("host", "template", "_next").agg(F.count("*").alias("n"))
-        parents = nodes.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        literal = nodes.where(F.col("n") >= LEAST_PAGES).join(parents, ["host", "template"]).where(
-            F.col("n") >= LEAST_SHARE * F.col("all")).select("host", "template", "_next", F.lit(True).alias("_literal"))
-        found = found.join(literal, ["host", "template", "_next"], "left").withColumn("template", F.when(
+        nodes = found.where(F.col("_next").isNotNull()).groupBy(*TREE, "template", "_next").agg(F.count("*").alias("n"))
+        parents = nodes.groupBy(*TREE, "template").agg(F.sum("n").alias("all"))
+        literal = nodes.where(F.col("n") >= LEAST_PAGES).join(parents, [*TREE, "template"]).where(
+            F.col("n") >= LEAST_SHARE * F.col("all")).select(*TREE, "template", "_next", F.lit(True).alias("_literal"))
+        found = found.join(literal, [*TREE, "template", "_next"], "left").withColumn("template", F.when(
             F.col("_next").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_next")).otherwise("*")))
             ).drop("_literal", "_next")
     return found.withColumn("template", F.when(F.size("_segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(
@@ -67,17 +73,19 @@ def _differ(part: str, n: Column, others: str, m: Column) -> Column:
 
 
 def _rejected(found: DataFrame) -> DataFrame:
-    """(host, template, group, purity): the group of branches that a template was merged into, and its purity."""
-    counts = found.groupBy("host", "template").agg(
+    """(tree, template, group, purity, rejected): the group of branches that a template was merged into, and what it is worth."""
+    counts = found.groupBy(*TREE, "template").agg(
         F.count("*").alias("n"), F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad"))
     counts = counts.na.fill(0, ["good", "bad"]).withColumn("form", F.regexp_replace("template", "[^/]+", "*"))
-    sums = counts.groupBy("host", "form").agg(F.sum("n").alias("n_all"), F.sum("good").alias("good_all"), F.sum("bad").alias("bad_all"))
-    side = counts.join(sums, ["host", "form"]).withColumns({"good_rest": F.col("good_all") - F.col("good"), "bad_rest": F.col("bad_all") - F.col("bad")})
+    sums = counts.groupBy(*TREE, "form").agg(F.sum("n").alias("n_all"), F.sum("good").alias("good_all"), F.sum("bad").alias("bad_all"))
+    side = counts.join(sums, [*TREE, "form"]).withColumns({"good_rest": F.col("good_all") - F.col("good"), "bad_rest": F.col("bad_all") - F.col("bad")})
     n, rest = F.col("n"), F.col("n_all") - F.col("n")
     apart = _differ("good", n, "good_rest", rest) | _differ("bad", n, "bad_rest", rest)
     grouped = side.withColumn("group", F.when(apart, F.col("template")).otherwise(F.concat(F.lit("merged "), "form")))
-    purity = grouped.groupBy("host", "group").agg(((F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 2)).alias("purity"))
-    return grouped.select("host", "template", "group").join(purity, ["host", "group"])
+    purity = (F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 2)
+    worth = grouped.groupBy(*TREE, "group").agg(
+        purity.alias("purity"), ((purity < LEAST_PURITY) & (F.sum("bad") >= LEAST_BAD * F.sum("n"))).alias("rejected"))
+    return grouped.select(*TREE, "template", "group").join(worth, [*TREE, "group"])
 
 
 def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], judged: Column | None = None) -> DataFrame:
@@ -85,16 +93,18 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], judge
 
     ``pages`` has ``page_id`` and ``url``; other columns don't matter, and each row is judged by itself. ``rules`` are
     (host, path, verdict); of equally long ones that fit, the first in alphabetical order wins. ``judged`` tells for a
-    page whether it is good, or null; without it, the rules' verdicts teach the templates. A template without judged
-    pages is allowed. Addresses without a host share one empty template.
+    page whether it is good, or null. Where no rule fits, a judged page is kept if it is good, and the others are kept
+    unless their template is rejected; so without ``judged``, all of them are. purity is that of the pages with the same
+    template and the same verdict by rule. Addresses without a host share one empty template.
     """
     host, path = split_url(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path"), (F.lit(None).cast("boolean") if judged is None else judged).alias("good"))
-    known = known.withColumn("_rule", _rule(rules)).withColumn("good", F.coalesce("good", F.col("_rule.verdict") == "allow"))
+    known = known.withColumn("_rule", _rule(rules)).withColumns({
+        "good": F.coalesce("good", F.col("_rule.verdict") == "allow"), "_ruled": F.coalesce("_rule.verdict", F.lit(""))})
     found = _templates(known)
-    return found.join(_rejected(found), ["host", "template"], "left").select(
+    return found.join(_rejected(found), [*TREE, "template"], "left").select(
         "page_id", "host", "path", "_rule.rule", F.coalesce(
-            "_rule.verdict", F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")).alias("verdict"), "template", "purity")
+            "_rule.verdict", F.when(F.coalesce(~F.col("good"), "rejected"), "block").otherwise("allow")).alias("verdict"), "template", "purity")
 
 
 def corpus_url_filter(spark, data_dir: str) -> DataFrame:

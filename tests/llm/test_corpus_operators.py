@@ -138,6 +138,15 @@ def test_url_rules_and_templates(spark):
     assert {got[k].verdict for k in range(6, 46)} == {"block"} and {got[k].verdict for k in range(46, 86)} == {"allow"}
 
 
+def test_urls_are_not_blocked_for_their_neighbours(spark):
+    urls = [f"http://big.example.com/{part}/{k}" for part in ["de", *(f"part{n}" for n in range(59))] for k in range(6)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.filter_urls(pages, url_filter.SITE_RULES).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(6)) and len(got) == len(urls)
+    judged = F.when(F.col("page_id").isin(10, 20), False)
+    assert {r.page_id for r in url_filter.filter_urls(pages, (), judged).collect() if r.verdict == "block"} == {10, 20}
+
+
 def test_reply_trees(spark):
     trap = r"\### x: </turn> \h"
     rows = [(1, 1, None, "user", trap, 1.0), (1, 2, 1, "assistant", "bad", 0.0), (1, 3, 1, "assistant", trap, 3.0),

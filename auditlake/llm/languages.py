@@ -3,8 +3,9 @@
 Training counts the runs of four bytes in the words of all labelled texts. What
 makes up at least one in 20,000 runs of a language goes into the language's
 Bloom filter. All filters have the same size and hash functions and are stored
-bit-sliced: one integer per place, with a bit for each language. The bitwise AND
-of an n-gram's places thus gives all languages that contain it at once.
+bit-sliced: at each place, 64 languages have a bit each in one integer, and there
+are as many integers as the languages need. The bitwise AND of an n-gram's places
+thus gives all languages that contain it at once.
 
 A text's n-grams are looked up, and the languages' bits are counted. As a filter
 also accepts a known share of strange n-grams, each count is corrected for it.
@@ -26,7 +27,8 @@ from auditlake.llm.byte_words import mix, parts, text_bytes
 LEAST_SHARE = 1 / 20_000
 # Places of the filters, and places per n-gram: 20,000 n-grams fill under a twelfth, for 1 false hit in 2,000.
 PLACES, HASHES = 1 << 19, 3
-MOST_LANGUAGES = 64
+# Languages that share the integers of one row of places.
+WORD = 64
 
 
 def _letters_only(text: Column) -> Column:
@@ -68,19 +70,22 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages of all rows with ``lang`` and ``text``, and the places of their filters.
+    """The languages of all rows with ``lang`` and ``text``, and the places of their filters, a row for each 64 languages.
 
-    At most 64 languages are learned, those with the most text; a filter is given no more than 20,000 n-grams.
+    All languages are learned; a filter is given no more than 20,000 n-grams.
     """
     from auditlake.llm.stored import stored
     counts = stored(count_grams(labelled), "n-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "lang").limit(MOST_LANGUAGES)
-    often = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("all")).select("lang", "gram").toPandas()
-    langs = sorted(often["lang"].unique())
-    places = np.zeros(PLACES, np.uint64)
-    for bit, lang in enumerate(langs):
-        grams = often["gram"][often["lang"] == lang].to_numpy().astype(np.uint32)
-        places[np.unique(_places(grams))] |= np.uint64(1 << bit)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
+    often = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("all")).select("lang", "gram")
+    langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    places = np.zeros((-(-len(langs) // WORD), PLACES), np.uint64)
+    for row, filters in enumerate(places):  # the n-grams of 64 languages at a time fit into the driver's memory
+        some = langs[row * WORD: (row + 1) * WORD]
+        found = often.where(F.col("lang").isin(some)).toPandas()
+        for bit, lang in enumerate(some):
+            grams = found["gram"][found["lang"] == lang].to_numpy().astype(np.uint32)
+            filters[np.unique(_places(grams))] |= np.uint64(1 << bit)
     return langs, places
 
 
@@ -92,18 +97,20 @@ def predict(docs: DataFrame, langs: list[str], places: np.ndarray) -> DataFrame:
     language was learned, are given ``und`` and 0. The whole text counts.
     """
     filters = docs.sparkSession.sparkContext.broadcast(places)
+    bits = [np.arange(min(WORD, len(langs) - first), dtype=np.uint64) for first in range(0, len(langs), WORD)]
+    false = np.array([np.mean(row >> bit & np.uint64(1)) ** HASHES for row, own in zip(places, bits, strict=True) for bit in own])
 
     @F.arrow_udf("lang string, score double")
     def decide(texts: pa.Array) -> pa.Array:
-        places = filters.value
-        false = np.array([np.mean(places >> np.uint64(bit) & np.uint64(1)) ** HASHES for bit in range(len(langs))])
         names, scores = [], []
         for batch in parts([pa.RecordBatch.from_arrays([texts], ["text"])], 0):
             grams, owner = _grams(batch.column(0))
-            masks = np.bitwise_and.reduce(places[_places(grams)], axis=0)
+            at, hits = _places(grams), []
             n = np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)
-            hits = np.stack([np.bincount(owner, masks >> np.uint64(bit) & np.uint64(1), batch.num_rows) for bit in range(len(langs))])
-            share = np.clip((hits / n - false[:, None]) / (1 - false[:, None]), 0, 1)
+            for row, own in zip(filters.value, bits, strict=True):
+                masks = np.bitwise_and.reduce(row[at], axis=0)
+                hits += [np.bincount(owner, masks >> bit & np.uint64(1), batch.num_rows) for bit in own]
+            share = np.clip((np.stack(hits) / n - false[:, None]) / (1 - false[:, None]), 0, 1)
             best = share.argmax(axis=0)
             names += [langs[k] for k in best]
             scores.append(share[best, np.arange(batch.num_rows)])

@@ -118,6 +118,13 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_any_number_of_languages(spark):
+    made_up = {f"l{k:03}": ["".join(random.Random(100 * k + n).choices("abcdefghijklmnopqrstuvwxyz", k=7)) for n in range(30)] for k in range(130)}
+    langs, places = languages.train(spark.createDataFrame([(k, " ".join(v)) for k, v in made_up.items()], "lang string, text string"))
+    got = languages.predict(table(spark, [" ".join(v[5:20]) for v in made_up.values()], "lang"), langs, places).collect()
+    assert [r.lang_pred for r in sorted(got)] == list(made_up)
+
+
 def test_toxicity(spark):
     texts = [prose(k, 30) + (" vilething" if k % 3 == 0 else "") for k in range(120)] + [None, ""]
     labels = spark.createDataFrame([(k, k % 2, int(k % 3 == 0)) for k in range(90)], "doc_id long, quality int, toxic int")

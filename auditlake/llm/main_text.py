@@ -32,22 +32,31 @@ NAMES_AROUND = frozenset("""ad ads adv advert advertisement adverts advertising
     popular promo promoted recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
     tags toc toolbar topbar widget widgets contentinfo complementary""".split())
 NAMES_INSIDE = frozenset("article body content entry main post story text".split())
+# Elements whose names describe the page or the article as a whole, as in <body class="no-sidebar">.
+WHOLE = frozenset("html body main article".split())
+# Marks that don't count on an element around the article: names, and forms that a page is wrapped in.
+WRAPPERS = frozenset("form fieldset".split())
 
 
 @dataclass(slots=True)
 class Element:
     tag: str
     number: int
+    up: int
     around: bool
     inside: bool
+    may_wrap: bool = False
+    in_article: bool = False
+    length: int = 0
+    heads: int = 0
 
 
 @dataclass(slots=True)
 class Block:
     text: str
+    linked: int
     parent: int
     section: int
-    score: float
 
 
 class _Blocks(HTMLParser):
@@ -55,7 +64,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.blocks, self.seen = [Element("", 0, False, False)], [], 0
+        self.elements, self.blocks = [Element("", 0, 0, False, False)], []
+        self.open = self.elements[:]
         self.text, self.linked, self.skipped = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -71,13 +81,17 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        self.seen += 1
         names = {x for k, v in attrs if k in ("class", "id", "role") and v for x in re.split(r"[^a-z]+", v.lower())} if attrs else set()
         up = self.open[-1]
+        if tag in WHOLE and not up.in_article:  # an article in an article may be a reader's comment
+            names = set()
         inside = up.inside or tag in ("article", "main") or bool(names & NAMES_INSIDE)
         # An article may have a header of its own; the page's is boilerplate.
-        around = up.around or tag in AROUND or bool(names & NAMES_AROUND) or tag == "header" and not inside
-        self.open.append(Element(tag, self.seen, around, inside))
+        never = tag in AROUND - WRAPPERS or tag == "header" and not inside
+        element = Element(tag, len(self.elements), up.number, never or tag in WRAPPERS or bool(names & NAMES_AROUND), inside, not never,
+                          up.in_article or tag == "article", heads=tag in ("h1", "main") or tag == "article" and not up.in_article)
+        self.elements.append(element)
+        self.open.append(element)
         self.skipped += tag in SKIPPED
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,14 +127,32 @@ class _Blocks(HTMLParser):
         if text:
             own = next(e for e in reversed(self.open) if e.tag not in INLINE)
             holder = next((e for e in reversed(self.open) if e.tag not in INLINE and e.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td")), own)
-            self.blocks.append(Block(text, own.number, holder.number, _score(text, self.linked, own)))
+            self.blocks.append(Block(text, self.linked, own.number, holder.number))
+            own.length += len(text)
         self.text, self.linked = [], 0
 
+    def scores(self) -> list[float]:
+        """How much each block looks like content, once it is known which elements are wrapped around the article.
+
+        Such an element holds most of the page's text and a main heading, article or main element; on a page without
+        any of these, it holds nine tenths of the text. So comments that are longer than their article don't count.
+        """
+        page = self.elements[0]
+        for element in reversed(self.elements[1:]):
+            self.elements[element.up].length += element.length
+            self.elements[element.up].heads += element.heads
+        for element in self.elements[1:]:
+            wraps = element.may_wrap and (
+                2 * element.length > page.length and element.heads > 0 if page.heads else 10 * element.length >= 9 * page.length)
+            element.around = self.elements[element.up].around or element.around and not wraps
+        return [_score(b.text, b.linked, self.elements[b.parent]) for b in self.blocks]
+
 
 def _score(text: str, linked: int, place: Element) -> float:
     """How much a block looks like content, above 0, or like boilerplate, below it."""
     words = text.count(" ") + 1
-    score = -1.0 + 8.0 * place.inside - 20.0 * place.around
+    # In a marked place even long prose scores below 0, but by so little that content on both sides can keep it.
+    score = -1.0 + 8.0 * place.inside - 14.0 * place.around
     score += min(words, 40) / 10 + (text[-1] in ".!?\"'”»:;") * 1.0 - 4.0 * linked / len(text)
     return score - 3.0 * (text.startswith(("©", "(c)", "Copyright")) and words < 30)
 
@@ -180,7 +212,7 @@ def main_text(html: str | None) -> str:
         if block.section in last and last[block.section] != k - 1:
             edges.append((last[block.section], k, 1.0))
         last[block.section] = k
-    kept = minimum_cut([b.score for b in blocks], edges)
+    kept = minimum_cut(page.scores(), edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements without a text of their own, or whose text isn't shown as prose.
-SKIPPED = frozenset("head script style noscript template svg math canvas iframe object select button textarea option datalist".split())
+SKIPPED = frozenset("head script style noscript template svg canvas iframe object select button textarea option datalist annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
+# A formula is part of the sentence around it; its annotations repeat it in other notations and aren't shown.
+MATH = frozenset("""math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup munder
+    mover munderover mmultiscripts mprescripts none mtable mtr mlabeledtr mtd maction semantics annotation annotation-xml""".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 # Elements and names of elements that hold something else than the article.
 AROUND = frozenset("nav footer aside form dialog menu fieldset".split())
 NAMES_AROUND = frozenset("""ad ads adv advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent cookie

@@ -170,6 +170,7 @@ def test_reply_trees(spark):
     (None, ""), ("", ""), ("<p", ""),
     ("<body><nav><a href=x>Home</a></nav><article><h1>T</h1><p>A &amp; b\n c.<p>Ok.</article><footer>&copy; x</footer>", "T\nA & b c.\nOk."),
     ("<article><p>Text here.</p><div class='comments'><p>A reader's long comment, with many words in it.</p></div></article>", "Text here."),
+    ("<article><p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math> holds.</article>", "So x=2 holds."),
     ("<body class='single no-sidebar'><nav>Home</nav><p>Some prose, as it is.</p></body>", "Some prose, as it is."),
     ("<article class='comments-open'><p>Text here.</p><article class='comment'><p>A reader's comment.</p></article></article>", "Text here."),
     ("<form id=form1><div class='nav'>Home</div><div class='with-sidebar'><h1>T</h1><p>Some prose, as it is, with enough words to carry its title.</p></div></form>",

@@ -6,16 +6,17 @@ numbers, become wildcards. Branches of one form that differ no more than chance
 explains are merged. Pages on which the rules' verdicts differ, or of which only
 some have one, are in separate trees, so a rule never reaches further than it is
 written. A template is rejected if too few of its judged pages are good and the bad
-ones make up much of all its pages. Everything is a DataFrame expression.
+ones make up much of all its pages. Everything is a DataFrame expression; the pages'
+paths are written to the work folder once for each level of the trees.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Segments kept apart in a template; what follows is one wildcard.
-DEPTH = 3
 # A segment stays literal with so many pages that are also this share of its parent's.
 LEAST_PAGES, LEAST_SHARE = 5, 0.02
 # Branches whose shares differ by fewer standard errors are merged.
@@ -51,19 +52,24 @@ def _rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Adds each page's path template, found level by level from the root of its tree."""
-    found = pages.withColumns({"template": F.lit(""), "_segments": F.filter(F.split("path", "/"), lambda s: s != "")})
-    for level in range(DEPTH):
-        found = found.withColumn("_next", F.get("_segments", F.lit(level)))
-        nodes = found.where(F.col("_next").isNotNull()).groupBy(*TREE, "template", "_next").agg(F.count("*").alias("n"))
-        parents = nodes.groupBy(*TREE, "template").agg(F.sum("n").alias("all"))
+    """Adds each page's path template, found level by level from the root of its tree to where no segment can be literal."""
+    from auditlake.llm.stored import stored
+    left, ended, level = pages.withColumns({"template": F.lit(""), "_segments": F.filter(F.split("path", "/"), lambda s: s != "")}), [], 0
+    while True:
+        left = stored(left, "paths")
+        ended.append(left.where(F.size("_segments") <= level))
+        left = left.where(F.size("_segments") > level).withColumn("_next", F.get("_segments", F.lit(level)))
+        nodes = left.groupBy(*TREE, "template", "_next").agg(F.count("*").alias("n"))
+        parents = nodes.groupBy(*TREE, "template").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_PAGES)
+        if parents.isEmpty():
+            rest = F.repeat(F.lit("/*"), F.size("_segments") - level)
+            ended.append(left.withColumn("template", F.concat("template", rest)).drop("_next"))
+            return reduce(DataFrame.unionByName, ended).drop("_segments")
         literal = nodes.where(F.col("n") >= LEAST_PAGES).join(parents, [*TREE, "template"]).where(
             F.col("n") >= LEAST_SHARE * F.col("all")).select(*TREE, "template", "_next", F.lit(True).alias("_literal"))
-        found = found.join(literal, [*TREE, "template", "_next"], "left").withColumn("template", F.when(
-            F.col("_next").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_next")).otherwise("*")))
-            ).drop("_literal", "_next")
-    return found.withColumn("template", F.when(F.size("_segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(
-        F.col("template"))).drop("_segments")
+        left = left.join(literal, [*TREE, "template", "_next"], "left").withColumn("template", F.concat(
+            "template", F.lit("/"), F.when(F.col("_literal"), F.col("_next")).otherwise("*"))).drop("_literal", "_next")
+        level += 1
 
 
 def _differ(part: str, n: Column, others: str, m: Column) -> Column:

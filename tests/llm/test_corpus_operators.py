@@ -154,6 +154,15 @@ def test_urls_are_not_blocked_for_their_neighbours(spark):
     assert {r.page_id for r in url_filter.filter_urls(pages, (), judged).collect() if r.verdict == "block"} == {10, 20}
 
 
+def test_url_sections_are_told_apart_at_any_depth(spark):
+    urls = [f"http://deep.example.com/a/b/c/d/{part}/{k}" for part in ("spam", "news") for k in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = F.when(F.col("page_id") % 4 != 0, F.col("url").contains("/news/"))
+    got = url_filter.filter_urls(pages, (), judged).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(40)) and len(got) == 80
+    assert {r.template for r in got} == {"/a/b/c/d/spam/*", "/a/b/c/d/news/*"}
+
+
 def test_reply_trees(spark):
     trap = r"\### x: </turn> \h"
     rows = [(1, 1, None, "user", trap, 1.0), (1, 2, 1, "assistant", "bad", 0.0), (1, 3, 1, "assistant", trap, 3.0),

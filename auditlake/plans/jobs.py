@@ -94,9 +94,12 @@ def build_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, a.enriched, folder, "enriched")
 
 
-def enrich_csv_exports(spark: SparkSession, access_log: str, user_profiles: str) -> DataFrame:
-    """Build and write the enriched table, and both quarantines, from CSV exports at the two paths."""
-    a = AuditChain(read_access_log_csv(spark, access_log), read_profiles_csv(spark, user_profiles))
+def enrich_csv_exports(spark: SparkSession, access_log: str, user_profiles: str, line_breaks: bool = True) -> DataFrame:
+    """Build and write the enriched table, and both quarantines, from CSV exports at the two paths.
+
+    With ``line_breaks=False``, no field may hold a line break; a large file is then read by many tasks.
+    """
+    a = AuditChain(read_access_log_csv(spark, access_log, line_breaks), read_profiles_csv(spark, user_profiles, line_breaks))
     folder = new_run_folder(spark, "enrich_csv_exports")
     a.materialize(os.path.join(folder, "inputs"))
     return _written(spark, a.enriched, folder, "enriched")

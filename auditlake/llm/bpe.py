@@ -1,8 +1,9 @@
 """Byte-pair encoding of whole texts, and decoding, exactly as the tokenizers library does them.
 
 Most texts consist of short stretches that a tokenizer never merges across: a
-space before a visible character always begins a new one. A worker encodes each
-distinct stretch once and remembers its ids, up to a bound.
+space before a visible character always begins a new one, and so does a comma or
+another common mark after a letter. A worker encodes each distinct stretch once
+and remembers its ids, up to a bound.
 
 A long text is taken apart so that its parts are encoded in parallel tasks. It
 may hold unsplit text: one stretch without any place where the tokenizer splits
@@ -17,6 +18,7 @@ whole.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -61,6 +63,7 @@ def _begins_stretch() -> np.ndarray:
 
 
 _VISIBLE = _begins_stretch()
+_LETTER, _MARK = (np.isin(np.arange(256), list(some)) for some in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b",.;:!?"))
 
 
 class _Stretches:
@@ -71,6 +74,12 @@ class _Stretches:
         # A special token whose string can stand between stretches: the tokenizer encodes what is on either side alone.
         self._between = next(((x.content, i) for i, x in self._tokenizer.get_added_tokens_decoder().items()
                               if x.special and not (x.lstrip or x.rstrip or x.single_word or x.normalized)), None)
+        # A word's tokens can be told from those of its neighbours: either its last one or its first one is marked.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marked[[i for token, i in vocabulary.items() if (token.endswith(suffix) if suffix else token.startswith("Ġ"))]] = True
+        self._marks_end = bool(suffix)
         self._forget()
 
     def _forget(self) -> None:
@@ -82,6 +91,9 @@ class _Stretches:
         if self._strings.nbytes > MOST_KNOWN:
             self._forget()
         new = strings.filter(pc.invert(pc.is_in(strings, value_set=self._strings)))
+        words = pc.match_substring_regex(new, r"^ \p{L}+$")
+        self._learn(new.filter(words), self._encode_words)
+        new = new.filter(pc.invert(words))
         if self._between:
             alone = pc.match_substring(new, self._between[0][0])
             self._learn(new.filter(pc.invert(alone)), self._encode_joined)
@@ -99,6 +111,14 @@ class _Stretches:
         ids = [np.array(x.ids, np.int32) for x in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
 
+    def _encode_words(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words with a space before them, as one text; one by one if the marks don't say which tokens are whose."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(strings)], add_special_tokens=False)[0].ids, np.int32)
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(strings):
+            return self._encode_each(strings)
+        return ids, np.diff(marks, prepend=-1) if self._marks_end else np.diff(marks, append=len(ids))
+
     def _encode_joined(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text, number = self._between
         joined = [text.join([*strings[low: low + 256], ""]) for low in range(0, len(strings), 256)]
@@ -115,6 +135,7 @@ def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarr
     data, starts = text_bytes(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+    begins[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
     begins[starts] = True
     cut = np.flatnonzero(begins[:-1])
     if not len(cut):

@@ -244,7 +244,9 @@ def _encode_long(docs: DataFrame, definition, size: int) -> DataFrame:
         return pa.table({"doc_id": rows["doc_id"][:1], "ids": pa.array([ids], pa.list_(pa.int32()))})
 
     cut_up = docs.mapInArrow(cut, "doc_id long, place long, piece string, unsplit boolean, joined boolean")
-    spread = cut_up.repartition("doc_id", "place").mapInArrow(encode, "doc_id long, place long, joined boolean, ids array<int>")
+    # With a number of its own, adaptive execution doesn't merge the few small pieces into one task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cut_up.repartition(tasks, "doc_id", "place").mapInArrow(encode, "doc_id long, place long, joined boolean, ids array<int>")
     return spread.groupBy("doc_id").applyInArrow(together, "doc_id long, ids array<int>")
 
 

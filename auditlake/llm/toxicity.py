@@ -103,22 +103,23 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -> Ch
 
 
 def predict(docs: DataFrame, chain: Chain) -> DataFrame:
-    """Adds a column ``p_`` and the category's name with its probability for each category; the whole text counts.
+    """(doc_id, p_...): each document's probability of each category, in a column named for it; the whole text counts.
 
-    Null texts and texts without letters are given 0 for every category.
+    Null texts and texts without letters are given 0 for every category. Other columns of ``docs`` don't matter.
     """
     names = [f"p_{c}" for c in chain.categories]
+    docs = docs.select("doc_id", "text")
     if chain.features is None:
-        return docs.withColumns({name: F.lit(0.0) for name in names})
+        return docs.select("doc_id", *(F.lit(0.0).alias(name) for name in names))
     rows = chain.features.transform(_with_terms(docs)).drop("_terms")
     for k, (category, model) in enumerate(zip(chain.categories, chain.models, strict=True)):
         rows = _apply(rows, model, category, chain.categories[:k])
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return rows.withColumns({name: F.when(lettered, F.col(name)).otherwise(0.0) for name in names}).drop("_features")
+    return rows.select("doc_id", *(F.when(lettered, F.col(name)).otherwise(0.0).alias(name) for name in names))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds ``p_quality``, ``p_toxic`` and ``toxic``, which is true from a probability of one half.
+    """(doc_id, p_quality, p_toxic, toxic): ``toxic`` is true from a probability of one half.
 
     The chain runs over the two columns that ``labels`` judges: whether a text is well made, then whether it is toxic.
     """
@@ -129,5 +130,4 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def corpus_toxicity(spark, data_dir: str) -> DataFrame:
     """The toxicity of every document."""
     from auditlake.sources.tables import read_table
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return judge(docs, read_table(spark, data_dir, "labels")).drop("text")
+    return judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -26,7 +26,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as judged by a model learned from the labelled ones."""
-    return judge(docs, read_table(spark, sf_dir, "labels")).where(~F.col("toxic")).select(docs.columns)
+    toxic = stored(judge(docs, read_table(spark, sf_dir, "labels")).where("toxic").select("doc_id"), "toxic-ids")
+    return _without(docs, toxic)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

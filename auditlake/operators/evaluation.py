@@ -40,7 +40,7 @@ def _confusion_sums() -> list[Column]:
     return [_sum_where(condition).alias(name) for name, condition in sums.items()]
 
 
-def _rates() -> list[Column]:
+def rates() -> list[Column]:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return [_ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
             _ratio(2 * tp, 2 * tp + fp + fn).alias("f1")]
@@ -54,7 +54,7 @@ def confusion(df: DataFrame, label: str, policy: Policy = DEFAULT_POLICY) -> Dat
     """
     cells = df.groupBy(flagged(policy).alias("p"), F.coalesce(F.col(label), F.lit(False)).alias("y")).agg(
         F.count(F.lit(1)).alias("k"))
-    return cells.agg(*_confusion_sums()).select("*", *_rates())
+    return cells.agg(*_confusion_sums()).select("*", *rates())
 
 
 def severity_cells(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -111,7 +111,7 @@ def eval_external(scored: DataFrame, analyst_labels: DataFrame, policy: Policy =
     judged = verdicts.join(scored.select("event_id", flagged(policy).alias("p")), "event_id", "left")
     cells = judged.groupBy("p", F.col("is_anomaly").alias("y")).agg(F.count(F.lit(1)).alias("k"))
     return cells.agg(*_confusion_sums(), _sum_where(F.col("p").isNull()).alias("unmatched_labels")).select(
-        "tp", "fp", "fn", "tn", "flagged", "n", *_rates(), "unmatched_labels")
+        "tp", "fp", "fn", "tn", "flagged", "n", *rates(), "unmatched_labels")
 
 
 def calibrate_scores(scored: DataFrame, analyst_labels: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def evaluation_summary(labelled: DataFrame, analyst_labels: DataFrame | None,
                              (c("derived_severity") == "CRITICAL").alias("critical")).agg(F.count(F.lit(1)).alias("k"))
     sums = cells.agg(*_confusion_sums(), _sum_where(c("critical")).alias("critical_anomalies"),
                      _sum_where(c("critical") & c("p")).alias("caught"))
-    out = sums.select("tp", "fp", "fn", "tn", "flagged", "n", *_rates(), "critical_anomalies", "caught").select(
+    out = sums.select("tp", "fp", "fn", "tn", "flagged", "n", *rates(), "critical_anomalies", "caught").select(
         "*", F.try_divide(c("caught").cast("double"), c("critical_anomalies").cast("double")).alias("critical_recall"),
         ((c("precision") >= policy.target_precision) & (c("recall") >= policy.target_recall)
          & (c("f1") >= policy.target_f1)).alias("targets_met"))

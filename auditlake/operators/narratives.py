@@ -17,7 +17,7 @@ from auditlake.functions import text as X
 from auditlake.functions.timeparse import utc_text
 from auditlake.operators.event_ids import dense_positions
 from auditlake.operators.evaluation import flag_events
-from auditlake.operators.replies import latest_replies, parse_reply
+from auditlake.operators.replies import parse_reply
 from auditlake.policy import DEFAULT_POLICY, Policy
 
 NARRATIVE_COLUMNS = ("llm_severity", "llm_confidence", "llm_narrative", "llm_recommended_actions",
@@ -63,14 +63,11 @@ def _merge_reply(df: DataFrame) -> DataFrame:
 def narrate_with_replies(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     """Narrate incidents from recorded model replies (latest call per event), falling back per row.
 
-    Replies are first semi-joined to the incidents' ids, so a top-k list or a
-    single incident only aggregates its own replies; the later aggregation and
-    join reuse that partitioning by event_id.
+    Incidents are read once. Replies are parsed before the join, as calls are made for incidents and hardly any
+    reply belongs to another event.
     """
-    relevant = replies.join(incidents.select("event_id"), "event_id", "left_semi")
-    parsed = latest_replies(relevant)
-    packed = parsed.select("event_id", F.struct(*[c for c in parsed.columns if c != "event_id"]).alias("_r"))
-    return _merge_reply(incidents.join(packed, "event_id", "left"))
+    latest = replies.groupBy("event_id").agg(F.max_by(F.struct("requested_at", "reply"), "requested_at")["reply"].alias("reply"))
+    return _merge_reply(incidents.join(latest.select("event_id", parse_reply(F.col("reply")).alias("_r")), "event_id", "left"))
 
 
 def narrate_by_calls(incidents: DataFrame, call: Callable[[dict], str], inputs: Sequence[str] = ("event_id", "prompt")) -> DataFrame:
@@ -107,8 +104,9 @@ def narrate_flagged(scored: DataFrame, replies: DataFrame | None, limit: int | N
     """Flagged events ranked by adjusted score desc then event_id, narrated, top ``limit`` if given.
 
     The limit is applied before narration (a top-k), so only the kept rows are
-    narrated. Without a limit the rank comes from distributed dense positions,
-    not a single-partition window.
+    narrated. Without a limit the rank comes from distributed dense positions of
+    ids and scores alone, not a single-partition window; ``scored`` is then read
+    twice and best comes from a written table.
     """
     c = F.col
     order = [c("adjusted_risk_score").desc(), c("event_id").asc()]
@@ -118,7 +116,8 @@ def narrate_flagged(scored: DataFrame, replies: DataFrame | None, limit: int | N
         top = flagged.orderBy(*order).limit(limit)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
-        ranked = dense_positions(flagged, order, "rank").withColumn("rank", c("rank") + 1)
+        ranks = dense_positions(flagged.select("event_id", "adjusted_risk_score"), order, "rank")
+        ranked = flagged.join(ranks.select("event_id", (c("rank") + 1).alias("rank")), "event_id")
     narrated = narrate_with_replies(ranked, replies) if replies is not None else rule_narratives(ranked)
     return narrated
 

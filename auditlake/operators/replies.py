@@ -68,10 +68,3 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     one = replies.groupBy("event_id", "requested_at").agg(F.min("reply").alias("reply"))
     return one.select("event_id", "requested_at", parse_reply(F.col("reply")).alias("p")).select(
         "event_id", "requested_at", "p.*")
-
-
-def latest_replies(replies: DataFrame) -> DataFrame:
-    """The reply of the latest call per event_id, parsed."""
-    latest = replies.groupBy("event_id").agg(
-        F.max_by(F.struct("requested_at", "reply"), "requested_at").alias("r"))
-    return latest.select("event_id", parse_reply(F.col("r.reply")).alias("p")).select("event_id", "p.*")

@@ -15,19 +15,27 @@ from auditlake.policy import DEFAULT_POLICY, DIMENSIONS, Policy
 SCORE_COLUMNS = DIMENSIONS + ("risk_score", "severity", "anomaly_signals")
 
 
-def user_time_counts(history_events: DataFrame) -> DataFrame:
-    """Per user, a map from time class ('unknown' for null) to its event count.
+def time_class_usage(events: DataFrame) -> DataFrame:
+    """(user_id, tc, n, latest): each user's events per time class ('unknown' for null), and the last of them."""
+    tc = F.coalesce(F.col("time_classification"), F.lit("unknown"))
+    return events.groupBy("user_id", tc.alias("tc")).agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("latest"))
+
+
+def counts_by_time_class(usage: DataFrame) -> DataFrame:
+    """Per user, a map from time class to its event count, from ``time_class_usage``.
 
     Built from clean events before enrichment, so it can ride along the one
     profile join (``enrich_events``) instead of needing a
     second join of the event table. Only users with a profile ever match it.
     """
-    tc = F.coalesce(F.col("time_classification"), F.lit("unknown"))
-    per_class = history_events.groupBy("user_id", tc.alias("tc")).agg(F.count(F.lit(1)).alias("n"))
-    return (per_class.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    return (usage.where(F.col("user_id").isNotNull()).groupBy("user_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("tc", "n"))).alias("_tc_counts")))
 
 
+def user_time_counts(history_events: DataFrame) -> DataFrame:
+    return counts_by_time_class(time_class_usage(history_events))
+
+
 def habits_from_counts(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Turn the joined ``_tc_counts`` map into ``tc_count`` and ``habitual``."""
     n = F.try_element_at(F.col("_tc_counts"), F.col("time_classification"))

@@ -2,9 +2,10 @@
 
 ``AuditChain`` builds every intermediate table lazily from the two raw inputs
 and memoises each DataFrame, so one run reuses the same plan objects; nothing
-is collected. ``materialize`` writes the clean inputs and reads them back,
-which cuts lineage and gives the planner real file sizes for its broadcast
-decisions.
+is collected. ``write_users`` writes only the small table of users that the
+events are joined to; a report that reads the events once needs no more.
+``materialize`` also writes the clean inputs and reads them back, for runs
+that use them several times.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from auditlake.functions.timeparse import next_utc_midnight
 from auditlake.operators.enrich import enrich_events, enriched_view
 from auditlake.operators.labels import label_events
-from auditlake.operators.scoring import habits_from_counts, score_events, user_time_counts
+from auditlake.operators.scoring import (counts_by_time_class, habits_from_counts, score_events, time_class_usage,
+                                         user_time_counts)
 from auditlake.operators.suppression import apply_suppression
 from auditlake.policy import DEFAULT_POLICY, Policy
 from auditlake.session import new_run_folder
@@ -36,7 +40,7 @@ class AuditChain:
         self.policy = policy
         self._events_override = None
         self._profiles_override = None
-        self._audit_override = None
+        self.users = None
 
     # ------------------------------------------------------------------ ingest
     @cached_property
@@ -59,6 +63,19 @@ class AuditChain:
     def profiles(self) -> DataFrame:
         return self._profiles_override if self._profiles_override is not None else self.ingested_profiles.profiles
 
+    def write_users(self, folder: str) -> AuditChain:
+        """Write the users that the events are joined to: profiles with the time classes of all their events.
+
+        One pass over the log gives the counts and the last event time, on which the profiles' tenure depends.
+        """
+        spark = self.raw_log.sparkSession
+        usage = spark.read.parquet(write_parquet(time_class_usage(self.events), os.path.join(folder, "usage")))
+        as_of = self._as_of if self._as_of is not None else usage.agg(next_utc_midnight(F.max("latest"))).scalar()
+        users = ingest_profiles(self.raw_profiles, as_of).profiles.join(counts_by_time_class(usage), "user_id", "left")
+        self.users = spark.read.parquet(write_parquet(users, os.path.join(folder, "users")))
+        self._profiles_override = self.users.drop("_tc_counts")
+        return self
+
     def materialize(self, folder: str) -> AuditChain:
         """Write clean events, profiles and both quarantines; later tables read the written copies.
 
@@ -79,17 +96,6 @@ class AuditChain:
             self.__dict__.pop(name, None)
         return self
 
-    def use_written(self, folder: str) -> AuditChain:
-        """Read clean inputs and the audit table written earlier by ``materialize``/``write_audit``."""
-        spark = self.raw_log.sparkSession
-        self._events_override = spark.read.parquet(os.path.join(folder, "inputs", "events"))
-        self._profiles_override = spark.read.parquet(os.path.join(folder, "inputs", "profiles"))
-        self._audit_override = spark.read.parquet(os.path.join(folder, "audit"))
-        self.audit_written = self._audit_override
-        for name in ("as_of", "ingested_profiles", "enriched_with_habits", "scored", "suppressed", "labelled"):
-            self.__dict__.pop(name, None)
-        return self
-
     def write_audit(self, folder: str) -> DataFrame:
         """Write the scored, suppressed and labelled events once and return the written table.
 
@@ -115,6 +121,8 @@ class AuditChain:
         joined to: adaptive execution splits a very busy account only in a join
         whose both sides come straight from a shuffle.
         """
+        if history_events is None and self.users is not None:
+            return habits_from_counts(enrich_events(self.events, self.users), self.policy)
         counts = user_time_counts(self.events if history_events is None else history_events)
         users = self.profiles.join(counts, "user_id", "left")
         if self._profiles_override is not None:
@@ -125,8 +133,6 @@ class AuditChain:
 
     @cached_property
     def enriched_with_habits(self) -> DataFrame:
-        if self._audit_override is not None:
-            return self._audit_override
         return self.enriched_against(None)
 
     @property
@@ -136,19 +142,21 @@ class AuditChain:
     # ------------------------------------------------------------------ score
     @cached_property
     def scored(self) -> DataFrame:
-        if self._audit_override is not None:
-            return self._audit_override
         return score_events(self.enriched_with_habits, self.policy)
 
     @cached_property
     def suppressed(self) -> DataFrame:
-        if self._audit_override is not None:
-            return self._audit_override
         return apply_suppression(self.scored, self.policy)
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Scored, suppressed rows with the derived label columns."""
-        if self._audit_override is not None:
-            return self._audit_override
         return label_events(self.suppressed, self.policy)
+
+    @property
+    def suppressed_as_logged(self) -> DataFrame:
+        """The same with null where the log names no user or resource, for reports that compare those."""
+        logged = self.events.withColumn("_logged", F.struct("user_id", "resource"))
+        enriched = habits_from_counts(enrich_events(logged, self.users), self.policy)
+        scored = apply_suppression(score_events(enriched, self.policy), self.policy)
+        return scored.withColumns({name: F.col(f"_logged.{name}") for name in ("user_id", "resource")}).drop("_logged")

@@ -3,7 +3,8 @@
 The data folder holds the raw inputs as Parquet tables named ``access_log``,
 ``user_profiles``, ``analyst_labels``, ``model_replies`` and ``adhoc_requests``.
 Jobs that persist results write them under a fresh folder below the shared
-``spark.checkpoint.dir`` and return the written table read back.
+``spark.checkpoint.dir`` and return the written table read back. Other reports
+start from the raw tables too and write only what they read more than once.
 """
 
 from __future__ import annotations
@@ -19,23 +20,26 @@ from auditlake.operators import evaluation as E
 from auditlake.operators import exploration as P
 from auditlake.operators import investigation as I
 from auditlake.operators import narratives as N
+from auditlake.operators.backtest import history_by_month, rolling_backtest as backtest
 from auditlake.operators.adhoc import ADHOC_COLUMNS, adhoc_score
 from auditlake.operators.compare import diff_runs as diff_tables
-from auditlake.operators.event_ids import assign_event_ids as dense_event_ids
+from auditlake.operators.event_ids import assign_event_ids as dense_event_ids, dense_positions
 from auditlake.operators.replies import parse_replies as parse_reply_table
 from auditlake.operators.scoring import SCORE_COLUMNS, score_events as score_enriched
 from auditlake.operators.suppression import SUPPRESSION_COLUMNS
 from auditlake.operators import suppression as R
+from auditlake.operators.surroundings import incident_surroundings as surroundings
+from auditlake.operators.upkeep import apply_arrivals
 from auditlake.operators.labels import LABEL_COLUMNS, label_distribution as label_summary
 from auditlake.plans.audit import AuditChain
 from auditlake.plans.report import incident_records, markdown_report
 from auditlake.session import new_run_folder
-from auditlake.sources.access_log import CLEAN_EVENT_COLUMNS
 from auditlake.sources.csv_exports import read_access_log_csv, read_profiles_csv
 from auditlake.sources.profiles import PROFILE_OUTPUT_COLUMNS
 from auditlake.sources.sinks import write_csv, write_json, write_parquet, write_partitioned, write_text_lines
 from auditlake.sources.tables import read_table, table_path
-from auditlake.streaming.audit_stream import StreamContext, StreamTables
+from auditlake.streaming.audit_stream import (BATCH_COLUMN, INCIDENT_COLUMNS, INCIDENT_SCHEMA, StreamContext, StreamTables,
+                                              read_if_present)
 
 SCORED_OUTPUT = ("event_id",) + SCORE_COLUMNS + SUPPRESSION_COLUMNS
 
@@ -45,18 +49,25 @@ def fresh_chain(spark: SparkSession, data_dir: str) -> AuditChain:
     return AuditChain(read_table(spark, data_dir, "access_log"), read_table(spark, data_dir, "user_profiles"))
 
 
-def chain(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> AuditChain:
-    """The audit chain of a data folder as it is now.
+def chain(spark: SparkSession, data_dir: str) -> AuditChain:
+    """The audit of a data folder as it is now, for reports that read its events once.
 
-    The audit runs over the raw tables and is written, so that a report that uses
-    it several times computes it once. With ``run_folder``, the folder of an earlier
-    run, its written tables are read instead.
+    Only the small table of users is written beforehand. The audit runs while the report reads it, and works out no
+    more than the columns that the report needs.
     """
     a = fresh_chain(spark, data_dir)
-    if run_folder is None:
-        run_folder = new_run_folder(spark, "audit")
-        a.write_all(run_folder)
-    return a.use_written(run_folder)
+    return a.write_users(new_run_folder(spark, "users"))
+
+
+def clean_chain(spark: SparkSession, data_dir: str) -> AuditChain:
+    """The same for reports that read the events several times: the clean events are written too."""
+    a = fresh_chain(spark, data_dir)
+    return a.materialize(new_run_folder(spark, "inputs"))
+
+
+def _flagged(spark: SparkSession, a: AuditChain) -> DataFrame:
+    """The flagged events of an audit, written, as narration reads them several times."""
+    return _written(spark, E.flag_events(B.known_ip(a.suppressed)), new_run_folder(spark, "flagged"), "flagged")
 
 
 def _replies(spark, data_dir):
@@ -75,7 +86,7 @@ def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     a = fresh_chain(spark, data_dir)
     folder = new_run_folder(spark, "ingest_access_logs")
     write_parquet(a.ingested_log.quarantine, os.path.join(folder, "quarantine"))
-    return _written(spark, a.ingested_log.events, folder, "events").select(*CLEAN_EVENT_COLUMNS)
+    return _written(spark, a.ingested_log.events, folder, "events")
 
 
 def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +117,7 @@ def enrich_csv_exports(spark: SparkSession, access_log: str, user_profiles: str,
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dense_event_ids(chain(spark, data_dir).events)
+    return dense_event_ids(fresh_chain(spark, data_dir).events)
 
 
 # ------------------------------------------------------------------ baselines
@@ -149,7 +160,7 @@ def user_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses and resources count as known for each profile, its cohort's included where it inherits them."""
-    a = chain(spark, data_dir)
+    a = clean_chain(spark, data_dir)
     return B.known_set_sizes(_user_baselines(a), B.cohort_baselines(a.enriched))
 
 
@@ -224,7 +235,7 @@ def history_cut(events: DataFrame):
 
 def score_against_history(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
     """Score events at or after ``cut`` against baselines from earlier events only."""
-    a = chain(spark, data_dir)
+    a = clean_chain(spark, data_dir)
     cut_col = history_cut(a.events) if cut is None else F.lit(cut).cast("timestamp")
     history = a.events.where(F.col("timestamp") < cut_col)
     enriched = a.enriched_against(history).where(F.col("timestamp") >= cut_col)
@@ -234,6 +245,21 @@ def score_against_history(spark: SparkSession, data_dir: str, cut=None) -> DataF
     return with_ip.select(*SCORED_OUTPUT, "ip_known")
 
 
+def update_scored_events(spark: SparkSession, data_dir: str, cut=None, store: str | None = None) -> DataFrame:
+    """Store the scores of the log as received before ``cut``, then bring them up to date with the later rows.
+
+    Returns the events added or restated by the update, and the alerts that it raised or withdrew. By default the cut
+    lies 30 days before the latest arrival, and the store in a fresh folder.
+    """
+    raw = read_table(spark, data_dir, "access_log")
+    latest = raw.agg((F.max("received_at") - F.expr("INTERVAL '30' DAY"))).scalar()
+    early = F.col("received_at") < (latest if cut is None else F.lit(cut).cast("timestamp"))
+    profiles = chain(spark, data_dir).profiles
+    store = store or os.path.join(new_run_folder(spark, "update_scored_events"), "store")
+    apply_arrivals(store, raw.where(early), profiles, 0)
+    return apply_arrivals(store, raw.where(~early), profiles, 1)
+
+
 def adhoc_scoring_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Score ad-hoc requests; 'now' defaults to UTC midnight after the latest submission."""
     requests = read_table(spark, data_dir, "adhoc_requests")
@@ -303,7 +329,17 @@ def eval_external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely an event with a given score is an anomaly, learned from analyst verdicts."""
-    return E.calibrate_scores(chain(spark, data_dir).suppressed, read_table(spark, data_dir, "analyst_labels"))
+    scores = chain(spark, data_dir).suppressed.select("event_id", "adjusted_risk_score")
+    scores = _written(spark, scores, new_run_folder(spark, "calibrate_scores"), "scores")
+    return E.calibrate_scores(scores, read_table(spark, data_dir, "analyst_labels"))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well flagging would have worked month by month with only the history known at each month's start."""
+    a = clean_chain(spark, data_dir)
+    users = a.profiles.join(history_by_month(a.events), "user_id", "left")
+    users = _written(spark, users, new_run_folder(spark, "rolling_backtest"), "users")
+    return backtest(a.events, users, read_table(spark, data_dir, "analyst_labels"), a.policy)
 
 
 def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str,
@@ -311,11 +347,9 @@ def run_evaluation(a: AuditChain, analyst_labels: DataFrame | None, folder: str,
     """Write the label table and per-severity recall; return the one-row evaluation."""
     spark = a.raw_log.sparkSession
     labelled = a.labelled if labelled is None else labelled
-    ids = dense_event_ids(a.events)
-    label_table = labelled.join(ids, "event_id").select(
-        "event_idx", "timestamp", "user_id", "username", "action", "resource", "resource_sensitivity",
-        *LABEL_COLUMNS)
-    write_csv(label_table, os.path.join(folder, "labels"))
+    columns = ("timestamp", "user_id", "username", "action", "resource", "resource_sensitivity", *LABEL_COLUMNS)
+    numbered = dense_positions(labelled.select("event_id", *columns), [F.col("timestamp").asc(), F.col("event_id").asc()], "event_idx")
+    write_csv(numbered.select("event_idx", *columns), os.path.join(folder, "labels"))
     write_parquet(E.eval_per_severity(labelled, a.policy), os.path.join(folder, "per_severity"))
     summary = E.evaluation_summary(labelled, analyst_labels, a.policy)
     return _written(spark, summary, folder, "metrics")
@@ -330,7 +364,7 @@ def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with full-history baselines against scores with an empty history."""
-    a = chain(spark, data_dir)
+    a = clean_chain(spark, data_dir)
     with_baselines = a.scored.select("event_id", *SCORE_COLUMNS)
     empty_history = a.events.where(F.lit(False))
     without = score_enriched(a.enriched_against(empty_history), a.policy).select("event_id", *SCORE_COLUMNS)
@@ -361,7 +395,7 @@ def top_incidents(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFr
 
 def incident_detail(spark: SparkSession, data_dir: str, incident_id=None) -> DataFrame:
     """Detail of one incident; by default the highest-ranked flagged one."""
-    scored = chain(spark, data_dir).suppressed
+    scored = _flagged(spark, chain(spark, data_dir))
     target = V.top_incident_id(scored) if incident_id is None else F.lit(incident_id)
     return V.incident_detail(scored, _replies(spark, data_dir), target)
 
@@ -412,7 +446,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged incidents of one user that lie close in time, as cases to work through."""
-    return I.incident_cases(chain(spark, data_dir).suppressed)
+    return I.incident_cases(chain(spark, data_dir).suppressed_as_logged)
+
+
+def incident_surroundings(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+    """What else the user of each flagged incident did in the hours around it: failures, exports, other incidents."""
+    scored = chain(spark, data_dir).suppressed_as_logged.select(
+        "event_id", "user_id", "resource", "timestamp", "status", "action", "adjusted_risk_score")
+    return surroundings(_written(spark, scored, new_run_folder(spark, "incident_surroundings"), "scored"), hours)
 
 
 def review_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,8 +469,7 @@ NARRATE_FLAGGED_COLUMNS = ("rank", "event_id", "adjusted_risk_score", "adjusted_
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = E.flag_events(B.known_ip(chain(spark, data_dir).suppressed))
-    return N.build_prompts(flagged)
+    return N.build_prompts(E.flag_events(B.known_ip(chain(spark, data_dir).suppressed)))
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +492,7 @@ def narrate_by_calls(spark: SparkSession, data_dir: str, call=None) -> DataFrame
             raise LookupError("no reply is recorded for this event")
         return incident["recorded"]
 
-    flagged = E.flag_events(B.known_ip(chain(spark, data_dir).suppressed))
+    flagged = _flagged(spark, chain(spark, data_dir))
     recorded = _replies(spark, data_dir).groupBy("event_id").agg(F.max_by("reply", "requested_at").alias("recorded"))
     asked = flagged.join(N.build_prompts(flagged), "event_id").join(recorded, "event_id", "left")
     narrated = N.narrate_by_calls(asked, call or replay, ("event_id", "prompt", "recorded"))
@@ -472,7 +512,8 @@ def rule_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrate_flagged(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Narrate flagged events highest score first and write the incident file."""
     a = chain(spark, data_dir)
-    out = N.narrate_flagged(a.suppressed, _replies(spark, data_dir), limit).select(*NARRATE_FLAGGED_COLUMNS)
+    flagged = a.suppressed if limit is not None else _flagged(spark, a)
+    out = N.narrate_flagged(flagged, _replies(spark, data_dir), limit).select(*NARRATE_FLAGGED_COLUMNS)
     folder = new_run_folder(spark, "narrate_flagged")
     written = _written(spark, out, folder, "incidents")
     # The incident file for people: CSV, highest score first.
@@ -505,8 +546,8 @@ def write_partitioned_results(spark: SparkSession, data_dir: str, path: str | No
     rows = a.suppressed.select(*SCORED_OUTPUT, "timestamp").withColumn("event_date", utc_date(F.col("timestamp")))
     target = path or os.path.join(new_run_folder(spark, "write_partitioned_results"), "scored_by_date")
     write_partitioned(rows.drop("timestamp"), target, "event_date")
-    written = spark.read.parquet(target)
-    dates = rows.select("event_date").distinct()
+    written = spark.read.schema(rows.drop("timestamp").schema).parquet(target)
+    dates = a.events.select(utc_date(F.col("timestamp")).alias("event_date")).distinct()
     return written.join(dates, "event_date", "left_semi").groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n_events"))
 
@@ -514,7 +555,7 @@ def write_partitioned_results(spark: SparkSession, data_dir: str, path: str | No
 # ------------------------------------------------------------------ exploration
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = chain(spark, data_dir)
+    a = clean_chain(spark, data_dir)
     return P.dataset_overview(a.events, a.profiles, a.enriched)
 
 
@@ -524,7 +565,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.approx_dataset_overview(chain(spark, data_dir).events)
+    return P.approx_dataset_overview(fresh_chain(spark, data_dir).events)
 
 
 def access_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,16 +600,13 @@ def _stream(spark: SparkSession, data_dir: str, name: str, ctx_for) -> StreamTab
 
 def _stored_scoring_inputs(spark: SparkSession, data_dir: str, folder: str, **flags) -> StreamContext:
     """Profiles and time-class counts built beforehand over the whole log, written and read back."""
-    from auditlake.operators.scoring import user_time_counts
-    a = chain(spark, data_dir)
-    users = _written(spark, a.profiles.join(user_time_counts(a.events), "user_id", "left"), folder, "stored_users")
-    return StreamContext(profiles=users, **flags)
+    return StreamContext(profiles=chain(spark, data_dir).users, **flags)
 
 
 def stream_ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the access log as a stream; each record once, re-sends dropped however late."""
     tables = _stream(spark, data_dir, "stream_ingest_access_logs", lambda s, d, f: StreamContext())
-    return spark.read.parquet(tables.events).select(*CLEAN_EVENT_COLUMNS)
+    return spark.read.parquet(tables.events).drop(BATCH_COLUMN)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -595,19 +633,18 @@ def stream_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flagged_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, flag and narrate the streamed log into a date-partitioned incident table."""
-    from auditlake.streaming.audit_stream import INCIDENT_COLUMNS
-
     def ctx_for(s, d, f):
         return _stored_scoring_inputs(s, d, f, narrate=True, replies=_replies(s, d))
 
     tables = _stream(spark, data_dir, "stream_flagged_narratives", ctx_for)
-    return spark.read.parquet(tables.incidents).select(*INCIDENT_COLUMNS)
+    incidents = read_if_present(spark, tables.incidents)  # none are written if no event is flagged
+    return spark.createDataFrame([], INCIDENT_SCHEMA) if incidents is None else incidents.select(*INCIDENT_COLUMNS)
 
 
 def refresh_baselines(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
     """Counts stored for events before the cut, then refreshed with the later events as batch 0."""
     from auditlake.streaming.baselines import apply_count_batch, current_counts, store_base_counts
-    a = chain(spark, data_dir)
+    a = clean_chain(spark, data_dir)
     cut_col = history_cut(a.events) if cut is None else F.lit(cut).cast("timestamp")
     store = os.path.join(new_run_folder(spark, "refresh_baselines"), "counts")
     store_base_counts(B.behavior_counts(a.enriched.where(F.col("timestamp") < cut_col)), store)

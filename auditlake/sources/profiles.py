@@ -22,6 +22,9 @@ PROFILE_OUTPUT_COLUMNS = (
     "is_active", "hire_date", "tenure_months",
 )
 
+# White space of any kind at either end of a text.
+AROUND = r"(?U)^\s+|\s+$"
+
 
 @dataclass
 class IngestedProfiles:
@@ -32,13 +35,13 @@ class IngestedProfiles:
 def parse_grants(text: Column) -> Column:
     """Pipe-separated grants as an array: tokens stripped, empties dropped, order kept."""
     tokens = F.split(F.coalesce(text, F.lit("")), r"\|")
-    stripped = F.transform(tokens, lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
+    stripped = F.transform(tokens, lambda t: F.regexp_replace(t, AROUND, ""))
     return F.filter(stripped, lambda t: t != "")
 
 
 def parse_is_active(text: Column) -> Column:
-    """False exactly when the trimmed, case-folded text is 'false'."""
-    return ~F.coalesce(F.lower(F.trim(text.cast("string"))) == "false", F.lit(False))
+    """False exactly when the text, without white space around it and case-folded, is 'false'."""
+    return ~F.coalesce(F.lower(F.regexp_replace(text.cast("string"), AROUND, "")) == "false", F.lit(False))
 
 
 def tenure_months(hire_date: Column, as_of: Column) -> Column:

@@ -1,10 +1,8 @@
-"""Incremental behaviour counts: fold new events into stored counts, once per batch id.
+"""Behaviour counts kept in a store: new events are folded in once per batch id, without the full history.
 
-The store keeps an immutable base count table plus one delta count table per
-batch id. A batch id that was applied before is skipped, so applying it again
-changes nothing, whatever events come with it; the current counts are the sum of base and
-deltas, which is a small aggregate over compact count rows rather than a
-rebuild from the full event history.
+The store has two slots for the count table and a record of the applied batches. A batch adds its counts to those in
+the current slot, writes the sums to the other slot and only then goes on record with it. A batch that was interrupted
+is not on record, so it starts anew; one that is on record is skipped.
 """
 
 from __future__ import annotations
@@ -15,23 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.operators.baselines import behavior_counts
-from auditlake.streaming.audit_stream import BATCH_COLUMN, read_if_present
+
+APPLIED = "turn int, batch_id long, slot int"
+
+
+def _slot(store: str, slot: int) -> str:
+    return os.path.join(store, f"slot{slot}")
+
+
+def _record(spark: SparkSession, store: str, turn: int, batch_id: int | None, slot: int) -> None:
+    row = spark.createDataFrame([(turn, batch_id, slot)], APPLIED).coalesce(1)
+    row.write.mode("append").parquet(os.path.join(store, "applied"))
+
+
+def _latest(spark: SparkSession, store: str) -> tuple[int, int]:
+    """The turn of the last applied batch and the slot that it filled."""
+    applied = spark.read.schema(APPLIED).parquet(os.path.join(store, "applied"))
+    last = applied.agg(F.max(F.struct("turn", "slot")).alias("last")).first()[0]
+    return last.turn, last.slot
 
 
 def store_base_counts(counts: DataFrame, store: str) -> None:
-    counts.write.mode("overwrite").parquet(os.path.join(store, "base"))
+    """Fill a new store with the counts of all events so far."""
+    counts.write.parquet(_slot(store, 0))
+    _record(counts.sparkSession, store, 0, None, 0)
 
 
 def apply_count_batch(spark: SparkSession, store: str, new_enriched: DataFrame, batch_id: int) -> None:
-    """Record the behaviour counts of one batch of newly arrived, enriched events."""
-    folder = os.path.join(store, "deltas", f"{BATCH_COLUMN}={batch_id}")
-    if read_if_present(spark, folder) is None:
-        behavior_counts(new_enriched).write.mode("overwrite").parquet(folder)
+    """Fold the behaviour counts of one batch of newly arrived, enriched events into the stored table."""
+    applied = spark.read.schema(APPLIED).parquet(os.path.join(store, "applied"))
+    if not applied.where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    turn, slot = _latest(spark, store)
+    rows = spark.read.parquet(_slot(store, slot)).unionByName(behavior_counts(new_enriched))
+    sums = rows.groupBy("user_id", "feature", "value").agg(F.sum("n").alias("n"))
+    sums.write.mode("overwrite").parquet(_slot(store, 1 - slot))
+    _record(spark, store, turn + 1, batch_id, 1 - slot)
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Base counts plus every applied batch, summed per (user, feature, value)."""
-    base = spark.read.parquet(os.path.join(store, "base"))
-    deltas = read_if_present(spark, os.path.join(store, "deltas"))
-    rows = base if deltas is None else base.unionByName(deltas.drop(BATCH_COLUMN))
-    return rows.groupBy("user_id", "feature", "value").agg(F.sum("n").cast("bigint").alias("n"))
+    """The stored count table after the last applied batch."""
+    return spark.read.parquet(_slot(store, _latest(spark, store)[1]))

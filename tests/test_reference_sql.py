@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-from functools import partial
 
 import duckdb
 import pytest
 
 from auditlake.plans import jobs
 from auditlake.plans.reference_sql import reference_queries
-from auditlake.session import new_run_folder
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_root
 
@@ -27,18 +25,15 @@ def _duck(folder):
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def dataset(request, spark):
-    """A data folder, its tables in DuckDB, and the folder of one audit run over it."""
+def dataset(request):
+    """A data folder and its tables in DuckDB."""
     folder = os.path.join(data_root(), request.param)
-    run = new_run_folder(spark, "reference")
-    jobs.fresh_chain(spark, folder).write_all(run)
-    return folder, _duck(folder), run
+    return folder, _duck(folder)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference(spark, dataset, name, monkeypatch):
-    folder, con, run = dataset
-    monkeypatch.setattr(jobs, "chain", partial(jobs.chain, run_folder=run))  # reports share one run here
+def test_job_matches_reference(spark, dataset, name):
+    folder, con = dataset
     job = getattr(jobs, name)
     problems = diff(spark_rows(job(spark, folder)), duck_rows(con, QUERIES[name]))
     assert not problems, problems

@@ -42,6 +42,16 @@ def winnow(grams: np.ndarray, at: np.ndarray, neighbours: int) -> np.ndarray:
     return np.unique(best[at[neighbours - 1:] - at[:n] == neighbours - 1])  # grams of one text only
 
 
+def _alike(words: np.ndarray, at: np.ndarray, size: int, hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of windows that puts equal ones of one owner side by side, and whether each differs from the one before."""
+    order = np.lexsort((owner, hashes))
+    own, new = at[order], np.ones(len(order), bool)
+    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
+    for k in range(size):  # equal hashes are not yet equal words
+        new[1:] |= words[own[1:] + k] != words[own[:-1] + k]
+    return order, new
+
+
 class _Items:
     """Windows and fingerprints of one block of benchmark items."""
 
@@ -50,32 +60,39 @@ class _Items:
         self.words, counts = words, np.diff(first)
         owner = np.repeat(np.arange(len(ids)), counts)
         hashes, at = runs(words, first, WINDOW)
-        self.windows = {WINDOW: self._table(hashes, at, owner[at])}
+        self.windows = {WINDOW: self._table(hashes, at, owner[at], WINDOW)}
         for size in {int(n) for n in counts if 0 < n < WINDOW}:
             at = first[:-1][counts == size]
             hashes = runs(np.concatenate([words[a: a + size] for a in at]), np.arange(len(at) + 1) * size, size)[0]
-            self.windows[size] = self._table(hashes, at, owner[at])
+            self.windows[size] = self._table(hashes, at, owner[at], size)
         grams, at = runs(words, first, GRAM)
         keep = winnow(grams, at, WINDOW - GRAM + 1)
         self.marks = np.unique(grams[keep])
         self.ids = ids
 
-    @staticmethod
-    def _table(hashes: np.ndarray, at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.argsort(hashes, kind="stable")
-        return hashes[order], at[order], owner[order]
+    def _table(self, hashes: np.ndarray, at: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """The different windows of each item, by their hashes."""
+        order, new = _alike(self.words, at, size, hashes, owner)
+        return hashes[order[new]], at[order[new]], owner[order[new]]
+
+    def hits(self, words: np.ndarray, hashes: np.ndarray, at: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows are that an item has too, and (text, item) for each text and item that share one.
 
-    def hits(self, words: np.ndarray, hashes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(position, item) for each window at ``at`` whose words equal a window of an item."""
+        A window that a text or an item repeats is looked up once.
+        """
+        order, new = _alike(words, at, size, hashes, text)
+        once = order[new]
         table, place, owner = self.windows[size]
-        low, high = np.searchsorted(table, hashes), np.searchsorted(table, hashes, side="right")
-        n = high - low
-        mine = np.repeat(np.arange(len(at)), n)
+        low = np.searchsorted(table, hashes[once])
+        n = np.searchsorted(table, hashes[once], side="right") - low
+        mine = np.repeat(np.arange(len(once)), n)
         theirs = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
         same = np.ones(len(mine), bool)
         for k in range(size):
-            same &= words[at[mine] + k] == self.words[place[theirs] + k]
-        return at[mine[same]], owner[theirs[same]]
+            same &= words[at[once[mine]] + k] == self.words[place[theirs] + k]
+        found = np.zeros(len(once), bool)
+        found[mine[same]] = True
+        return at[order[found[np.cumsum(new) - 1]]], np.stack([text[once[mine[same]]], owner[theirs[same]]])
 
 
 def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
@@ -115,9 +132,9 @@ def _found(docs: DataFrame, ids: list, texts: list, id_type: str) -> DataFrame:
                         hashes = runs(words[(begins[:, None] + np.arange(WINDOW)).ravel()], np.arange(len(begins) + 1) * WINDOW, WINDOW)[0]
                 else:
                     hashes, begins = runs(words, first, size)
-                where, owner = items.hits(words, hashes, begins, size)
+                where, pairs = items.hits(words, hashes, begins, np.searchsorted(first, begins, side="right") - 1, size)
                 places.append(np.unique(where[:, None] + np.arange(size)))
-                owners.append(np.unique(np.stack([np.searchsorted(first, where, side="right") - 1, owner]), axis=1))
+                owners.append(np.unique(pairs, axis=1))
             hit = np.unique(np.concatenate(places)).astype(np.int64) if places else np.zeros(0, np.int64)
             own = np.unique(np.concatenate(owners, axis=1), axis=1) if owners else np.zeros((2, 0), np.int64)
             doc = np.searchsorted(first, hit, side="right") - 1

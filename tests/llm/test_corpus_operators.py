@@ -86,6 +86,27 @@ def test_contamination(spark):
     assert got[4] == (60, list(range(60)), [1])
 
 
+def test_contamination_by_repeated_words(spark):
+    """A word that texts and items repeat thousands of times, and brute force on short texts."""
+    items = [(1, "aha " * 30_000), (2, "aha " * 12), (3, prose(8, 14)), (4, "ka lo"), (4, "ka lo")]
+    rng = random.Random(2)
+    texts = ["aha " * 60_000] + [" ".join(rng.choices(["aha " * 6, prose(8, 14), "ka lo", "mi"], k=6)) for _ in range(30)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: (r.hit, r["items"]) for r in contamination(table(spark, texts), benchmark).collect()}
+    assert got.pop(0) == (list(range(60_000)), [1, 2])
+    for doc_id, (hit, found) in got.items():
+        words, want, owners = texts[doc_id].split(), set(), set()
+        for item_id, text in items:
+            item = text.split()[:200]
+            size = min(10, len(item))
+            windows = {tuple(item[k: k + size]) for k in range(len(item) - size + 1)}
+            for k in range(len(words) - size + 1):
+                if tuple(words[k: k + size]) in windows:
+                    want.update(range(k, k + size))
+                    owners.add(item_id)
+        assert (hit, found) == (sorted(want), sorted(owners))
+
+
 def test_encoding_equals_the_library(spark):
     rng = random.Random(5)
     parts = ["a", "the", " ", "  ", "\n", "é", "日", "'s", "12", "!", "<|endoftext|>", "\u3000", "\x1c"]

@@ -5,8 +5,8 @@ the paths of each host form a tree in which segments that vary, such as article
 numbers, become wildcards. Branches of one form that differ no more than chance
 explains are merged. Pages on which the rules' verdicts differ, or of which only
 some have one, are in separate trees, so a rule never reaches further than it is
-written. A template is rejected if too few of its judged pages are good and the bad
-ones make up much of all its pages. Everything is a DataFrame expression; the pages'
+written. Some pages are judged by their content, and a template is rejected if too
+few of its judged pages are good. Everything is a DataFrame expression; the pages'
 paths are written to the work folder once for each level of the trees.
 """
 
@@ -22,9 +22,12 @@ LEAST_PAGES, LEAST_SHARE = 5, 0.02
 # Branches whose shares differ by fewer standard errors are merged.
 ERRORS = 3.0
 # Least share of good pages, each template counting one good and one bad page more than it has.
-LEAST_PURITY = 0.3
-# Least share of bad pages among all pages of a rejected template, judged or not.
-LEAST_BAD = 0.5
+# So it takes four bad ones, and none that is good, to reject a template.
+LEAST_PURITY = 0.2
+# One page in so many is judged by its content, and no more than about MOST_JUDGED in all.
+JUDGED_ONE_IN, MOST_JUDGED = 8, 5_000_000
+# A good page has so many letters of text, and no more than this share of them in links.
+LEAST_LETTERS, MOST_LINKED = 100, 0.5
 # What a path tree is for: a host, and the rules' verdict on its pages.
 TREE = ("host", "_ruled")
 
@@ -89,8 +92,7 @@ def _rejected(found: DataFrame) -> DataFrame:
     apart = _differ("good", n, "good_rest", rest) | _differ("bad", n, "bad_rest", rest)
     grouped = side.withColumn("group", F.when(apart, F.col("template")).otherwise(F.concat(F.lit("merged "), "form")))
     purity = (F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 2)
-    worth = grouped.groupBy(*TREE, "group").agg(
-        purity.alias("purity"), ((purity < LEAST_PURITY) & (F.sum("bad") >= LEAST_BAD * F.sum("n"))).alias("rejected"))
+    worth = grouped.groupBy(*TREE, "group").agg(purity.alias("purity"), (purity < LEAST_PURITY).alias("rejected"))
     return grouped.select(*TREE, "template", "group").join(worth, [*TREE, "group"])
 
 
@@ -99,7 +101,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], judge
 
     ``pages`` has ``page_id`` and ``url``; other columns don't matter, and each row is judged by itself. ``rules`` are
     (host, path, verdict); of equally long ones that fit, the first in alphabetical order wins. ``judged`` tells for a
-    page whether it is good, or null. Where no rule fits, a judged page is kept if it is good, and the others are kept
+    page whether it is good, or null; the judged pages should be a random sample. Where no rule fits, a judged page is kept if it is good, and the others are kept
     unless their template is rejected; so without ``judged``, all of them are. purity is that of the pages with the same
     template and the same verdict by rule. Addresses without a host share one empty template.
     """
@@ -113,7 +115,18 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], judge
             "_rule.verdict", F.when(F.coalesce(~F.col("good"), "rejected"), "block").otherwise("allow")).alias("verdict"), "template", "purity")
 
 
+def judge_pages(html: Column) -> Column:
+    """Whether a page has text of its own, and not mainly links; null for a page without any letter of source."""
+    def letters(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|[^\p{L}]", ""))
+    linked = letters(F.array_join(F.regexp_extract_all(html, F.lit(r"(?s)<a\b[^>]*>(.*?)</a>"), 1), ""))
+    return F.when(html.rlike(r"\p{L}"), (letters(html) >= LEAST_LETTERS) & (linked <= MOST_LINKED * letters(html)))
+
+
 def corpus_url_filter(spark, data_dir: str) -> DataFrame:
-    """The verdict on every page's address."""
+    """The verdict on every page's address, with templates learned from the content of a sample of pages."""
     from auditlake.sources.tables import read_table
-    return filter_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    share = min(1 / JUDGED_ONE_IN, MOST_JUDGED / max(1, pages.count()))
+    chosen = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return filter_urls(pages, SITE_RULES, F.when(chosen, judge_pages(F.col("html"))))

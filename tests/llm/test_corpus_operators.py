@@ -175,6 +175,16 @@ def test_urls_are_not_blocked_for_their_neighbours(spark):
     assert {r.page_id for r in url_filter.filter_urls(pages, (), judged).collect() if r.verdict == "block"} == {10, 20}
 
 
+def test_pages_of_a_thin_section_are_blocked(spark, scratch):
+    """Made-up pages: one section holds little but links, and few of its pages are looked at."""
+    link, text = "<a href='/x'>Some words to click on.</a> ", f"<p>{prose(1, 60)}</p>"
+    rows = [(k, f"http://site.example.com/{part}/{k}", f"<html><script>var {'x' * 500};</script>{link * 9}{text if part == 'news' else ''}</html>")
+            for k, part in enumerate(["tags", "news"] * 200)]
+    spark.createDataFrame([*rows, (-1, "http://site.example.com/empty", None)], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in url_filter.corpus_url_filter(spark, scratch).collect()}
+    assert got == {k: "block" if "/tags/" in url else "allow" for k, url, _ in rows} | {-1: "allow"}
+
+
 def test_url_sections_are_told_apart_at_any_depth(spark):
     urls = [f"http://deep.example.com/a/b/c/d/{part}/{k}" for part in ("spam", "news") for k in range(40)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

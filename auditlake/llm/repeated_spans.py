@@ -31,7 +31,7 @@ from auditlake.llm.stored import stored
 
 SPAN, TOKEN = 50, 16
 # Text that is searched for runs at once, and text whose runs one bucket gets; a task needs some ten times as much memory.
-PIECE_BYTES = BUCKET_BYTES = 16 << 20
+PIECE_BYTES = BUCKET_BYTES = 8 << 20
 # Text whose tokens are sampled for the splitters.
 SAMPLE_BYTES = 32 << 20
 _BLOCK, _SUFFIXES = 1 << 20, 1 << 20
@@ -215,10 +215,10 @@ def _searched(rows: pa.Table) -> pa.Table:
 def _splitters(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Tokens that divide the runs into buckets of about equal size, tokens too common for one bucket, and the buckets."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
-    if buckets == 1:
-        return np.zeros(0, np.uint32), np.zeros(0, np.uint32), 1
     nothing = np.zeros(0, np.uint32)
+    if not total:
+        return nothing, nothing, 1
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):

@@ -253,11 +253,12 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     ``doc_id``, distinct by row, and ``text``; other columns don't matter. Null texts count as empty ones. Rows without
     doc_id stay whole, and other rows aren't compared with them.
     """
-    found, one = stored(repeated_spans(docs), "repeated"), Window.partitionBy("doc_id").orderBy("start", "stop")
+    found, one = repeated_spans(docs), Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(one.rowsBetween(Window.unboundedPreceding, -1))
     joined = found.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("nth", F.sum("new").over(one))
     joined = joined.groupBy("doc_id", "nth").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     spans = joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = stored(spans, "spans")  # with its size known, texts needn't be shuffled to meet a small table
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("raw")).join(spans, "doc_id", "left")
     size = F.octet_length("raw").cast("long")

@@ -34,7 +34,9 @@ SPAN, TOKEN = 50, 16
 PIECE_BYTES = BUCKET_BYTES = 8 << 20
 # Text whose tokens are sampled for the splitters.
 SAMPLE_BYTES = 32 << 20
-_BLOCK, _SUFFIXES = 1 << 20, 1 << 20
+_BLOCK, _SUFFIXES = 1 << 20, 1 << 18
+# Runs whose bytes are looked at together.
+_RUNS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,8 +116,8 @@ def _first_copies(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs:
         out[:, :SPAN] = data[at[:, None] + np.arange(SPAN)]
         return out.view(np.uint64)
     hashes = sizes.astype(np.uint64)
-    for low in range(0, len(begins), _BLOCK // 4):
-        some = slice(low, low + _BLOCK // 4)
+    for low in range(0, len(begins), _RUNS):
+        some = slice(low, low + _RUNS)
         for column in (*numbers(begins[some]).T, *numbers(begins[some] + sizes[some] - 1).T):
             hashes[some] = mix((hashes[some] ^ column) * _ODD)
     order = np.lexsort((docs, hashes))
@@ -125,8 +127,8 @@ def _first_copies(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs:
     first[order] = np.repeat(order[new], np.diff(np.append(np.flatnonzero(new), len(order))))
     later = np.flatnonzero((docs > docs[first]) & (sizes == sizes[first]))
     repeated = np.zeros(len(begins), bool)
-    for low in range(0, len(later), _BLOCK // 4):  # equal hashes are not yet equal bytes
-        own = later[low: low + _BLOCK // 4]
+    for low in range(0, len(later), _RUNS):  # equal hashes are not yet equal bytes
+        own = later[low: low + _RUNS]
         ends = [(begins[own] + k, begins[first[own]] + k) for k in (0, sizes[own] - 1)]
         repeated[own] = np.all([(numbers(a) == numbers(b)).all(axis=1) for a, b in ends], axis=0)
     return hashes, repeated

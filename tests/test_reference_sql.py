@@ -25,15 +25,16 @@ def _duck(folder):
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def dataset(request):
-    """A data folder and its tables in DuckDB."""
+def dataset(request, spark):
+    """A data folder, its tables in DuckDB, and its audit, whose table of users is written once for all reports."""
     folder = os.path.join(data_root(), request.param)
-    return folder, _duck(folder)
+    return folder, _duck(folder), jobs.chain(spark, folder)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference(spark, dataset, name):
-    folder, con = dataset
+def test_job_matches_reference(spark, dataset, name, monkeypatch):
+    folder, con, chain = dataset
+    monkeypatch.setattr(jobs, "chain", lambda *_: chain)
     job = getattr(jobs, name)
     problems = diff(spark_rows(job(spark, folder)), duck_rows(con, QUERIES[name]))
     assert not problems, problems

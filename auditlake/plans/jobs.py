@@ -24,6 +24,7 @@ from auditlake.operators.backtest import history_by_month, rolling_backtest as b
 from auditlake.operators.adhoc import ADHOC_COLUMNS, adhoc_score
 from auditlake.operators.compare import diff_runs as diff_tables
 from auditlake.operators.event_ids import assign_event_ids as dense_event_ids, dense_positions
+from auditlake.operators.first_access import first_time_access as first_accesses
 from auditlake.operators.replies import parse_replies as parse_reply_table
 from auditlake.operators.scoring import SCORE_COLUMNS, score_events as score_enriched
 from auditlake.operators.suppression import SUPPRESSION_COLUMNS
@@ -456,6 +457,12 @@ def incident_surroundings(spark: SparkSession, data_dir: str, hours: int = 72) -
     return surroundings(_written(spark, scored, new_run_folder(spark, "incident_surroundings"), "scored"), hours)
 
 
+def first_time_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events on a resource or from an address that neither the user nor, where it counts, the user's cohort had used before."""
+    a = clean_chain(spark, data_dir)
+    return first_accesses(a.events, a.profiles, new_run_folder(spark, "first_time_access"), a.policy)
+
+
 def review_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants that nobody uses, and access without a grant."""
     a = fresh_chain(spark, data_dir)
@@ -616,6 +623,13 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(tables.scored).select(*SCORED_OUTPUT)
 
 
+def score_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the streamed log against the habits that each user has shown by the time an event arrives."""
+    tables = _stream(spark, data_dir, "score_on_arrival",
+                     lambda s, d, f: _stored_scoring_inputs(s, d, f, score=True, as_arrived=True))
+    return spark.read.parquet(tables.scored).select(*SCORED_OUTPUT)
+
+
 def stream_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user risk roll-up current from the scored stream."""
     from auditlake.streaming.audit_stream import latest_user_risk

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from auditlake.functions import text as X
 from auditlake.functions.timeparse import utc_text
 from auditlake.operators.event_ids import dense_positions
 from auditlake.operators.evaluation import flag_events
+from auditlake.operators.model_calls import call_model
 from auditlake.operators.replies import parse_reply
 from auditlake.policy import DEFAULT_POLICY, Policy
 
@@ -70,30 +70,17 @@ def narrate_with_replies(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     return _merge_reply(incidents.join(latest.select("event_id", parse_reply(F.col("reply")).alias("_r")), "event_id", "left"))
 
 
-def narrate_by_calls(incidents: DataFrame, call: Callable[[dict], str], inputs: Sequence[str] = ("event_id", "prompt")) -> DataFrame:
+def narrate_by_calls(incidents: DataFrame, call: Callable[[dict], str], inputs: Sequence[str] = ("event_id", "prompt"),
+                     record: str | None = None) -> DataFrame:
     """Narrate by calling a model once per incident; ``call`` is given the columns ``inputs`` and returns a reply text.
 
     A call that raises or returns nothing costs only its own incident: that row
     falls back to the rule narrative, has ``call_status`` 'failed' and keeps the
-    ``error``. Write the result before using it twice, since each recomputation
-    repeats the calls.
+    ``error``. With a ``record`` (see ``call_model``), answered calls are never
+    repeated. Without one, write the result before using it twice, since each
+    recomputation repeats the calls.
     """
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for incident in pdf.to_dict("records"):
-                reply = error = None
-                try:
-                    reply = call({name: incident[name] for name in inputs})
-                    if reply is None:
-                        error = "the model gave no reply"
-                except Exception as failure:  # whatever a caller's function may raise
-                    error = f"{type(failure).__name__}: {failure}"
-                rows.append((incident["event_id"], reply, error))
-            yield pd.DataFrame(rows, columns=["event_id", "reply", "error"])
-
-    asked = incidents.select(*dict.fromkeys(["event_id", *inputs]))
-    answered = asked.mapInPandas(run, "event_id long, reply string, error string")
+    answered = call_model(incidents, call, inputs, record)
     status = F.when(F.col("error").isNotNull(), "failed").when(F.col("_r.parse_ok"), "ok").otherwise("unusable")
     packed = answered.select("event_id", "error", parse_reply(F.col("reply")).alias("_r")).withColumn("call_status", status)
     return _merge_reply(incidents.join(packed, "event_id", "left"))

@@ -38,9 +38,8 @@ from auditlake.session import new_run_folder
 from auditlake.sources.csv_exports import read_access_log_csv, read_profiles_csv
 from auditlake.sources.profiles import PROFILE_OUTPUT_COLUMNS
 from auditlake.sources.sinks import write_csv, write_json, write_parquet, write_partitioned, write_text_lines
-from auditlake.sources.tables import read_table, table_path
-from auditlake.streaming.audit_stream import (BATCH_COLUMN, INCIDENT_COLUMNS, INCIDENT_SCHEMA, StreamContext, StreamTables,
-                                              read_if_present)
+from auditlake.sources.tables import read_if_present, read_table, table_path
+from auditlake.streaming.audit_stream import BATCH_COLUMN, INCIDENT_COLUMNS, INCIDENT_SCHEMA, StreamContext, StreamTables
 
 SCORED_OUTPUT = ("event_id",) + SCORE_COLUMNS + SUPPRESSION_COLUMNS
 
@@ -488,11 +487,12 @@ def narrate_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.narrate_with_replies(flagged, _replies(spark, data_dir)).select("event_id", *N.NARRATIVE_COLUMNS)
 
 
-def narrate_by_calls(spark: SparkSession, data_dir: str, call=None) -> DataFrame:
+def narrate_by_calls(spark: SparkSession, data_dir: str, call=None, record: str | None = None) -> DataFrame:
     """Call a model once per flagged incident, and keep each failed call's error.
 
     ``call`` is given a dictionary with ``event_id``, ``prompt`` and ``recorded``, the latest recorded reply. By default
-    that reply is replayed.
+    that reply is replayed. ``record`` names a shared folder that keeps the answers: a run that is repeated after a
+    failure then asks only for those that are missing.
     """
     def replay(incident: dict) -> str:
         if incident["recorded"] is None:
@@ -502,7 +502,7 @@ def narrate_by_calls(spark: SparkSession, data_dir: str, call=None) -> DataFrame
     flagged = _flagged(spark, chain(spark, data_dir))
     recorded = _replies(spark, data_dir).groupBy("event_id").agg(F.max_by("reply", "requested_at").alias("recorded"))
     asked = flagged.join(N.build_prompts(flagged), "event_id").join(recorded, "event_id", "left")
-    narrated = N.narrate_by_calls(asked, call or replay, ("event_id", "prompt", "recorded"))
+    narrated = N.narrate_by_calls(asked, call or replay, ("event_id", "prompt", "recorded"), record)
     folder = new_run_folder(spark, "narrate_by_calls")
     return _written(spark, narrated.select("event_id", "call_status", "error", *N.NARRATIVE_COLUMNS), folder, "narratives")
 

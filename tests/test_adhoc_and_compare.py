@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators.adhoc import adhoc_score
 from auditlake.operators.compare import diff_runs
+from auditlake.operators.model_calls import call_model
 from auditlake.operators.narratives import narrate_by_calls, rule_narratives
 from auditlake.operators.scoring import score_events
 from auditlake.operators.suppression import apply_suppression
@@ -58,3 +62,34 @@ def test_model_function_with_fallback(spark):
     assert got[2].narrative_source == "fallback" and got[2].llm_narrative == fallback[2].llm_narrative
     assert {e: r.call_status for e, r in got.items()} == {1: "ok", 2: "unusable", 3: "failed"}
     assert got[1].error is None and "event 3" in got[3].error and got[3].llm_narrative == fallback[3].llm_narrative
+
+
+def test_answered_calls_are_not_repeated(spark, scratch):
+    asked = spark.range(100).select(F.col("id").alias("event_id")).coalesce(1)
+    calls, record = os.path.join(scratch, "calls"), "file:" + os.path.join(scratch, "record")
+    os.makedirs(calls)
+
+    def model(incident: dict) -> str:
+        """Answers made up for the test: 50 always fails, and 70 takes its whole task down once."""
+        k = incident["event_id"]
+        with open(os.path.join(calls, str(k)), "a") as log:
+            log.write("x")
+            if k == 70 and log.tell() == 1:
+                raise KeyboardInterrupt("made up: the task ends here")
+        return None if k == 50 else f"reply {k}"
+
+    def n_calls() -> dict[int, int]:
+        return {int(k): os.path.getsize(os.path.join(calls, k)) for k in os.listdir(calls)}
+
+    with pytest.raises(Exception, match="made up"):
+        call_model(asked, model, ["event_id"], record).collect()
+    for more in (0, 1):  # only the failed call is made again
+        got = {r.event_id: (r.reply, r.error) for r in call_model(asked, model, ["event_id"], record).collect()}
+        assert got == {k: (f"reply {k}", None) if k != 50 else (None, "the model gave no reply") for k in range(100)}
+        counts = n_calls()
+        assert counts.pop(70) == 2 and counts.pop(50) == 2 + more and set(counts.values()) == {1}
+
+    # A task that is repeated within a run finds what its first attempt was told.
+    rows = call_model(asked.withColumn("event_id", F.col("event_id") + 1000), model, ["event_id"], record)
+    first, second = rows.collect(), rows.collect()
+    assert sorted(first) == sorted(second) and n_calls()[1000] == n_calls()[1099] == 1

@@ -16,6 +16,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -164,7 +165,8 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """Which nodes stay with the source when the cheapest set of edges is cut.
 
     A positive score is the cost of calling a node boilerplate, a negative one that of calling it content, and an edge's
-    weight that of separating its ends. Flow is sent along shortest paths until none is left.
+    weight that of separating its ends. In each round, nodes are levelled by their distance from those that can still
+    send flow, and as much as possible is sent from level to level. So a long page needs few rounds.
     """
     around: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in edges:
@@ -172,29 +174,41 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
         around[b][a] = around[b].get(a, 0.0) + weight
     left, least = list(scores), 1e-9
     while True:
-        came = {k: k for k, x in enumerate(left) if x > least}
-        queue, end = deque(came), None
-        while queue and end is None:
+        sources = [k for k, x in enumerate(left) if x > least]
+        level, queue = dict.fromkeys(sources, 0), deque(sources)
+        while queue:
             node = queue.popleft()
             for other, room in around[node].items():
-                if room > least and other not in came:
-                    came[other] = node
-                    if left[other] < -least:
-                        end = other
-                        break
+                if room > least and other not in level:
+                    level[other] = level[node] + 1
                     queue.append(other)
-        if end is None:
-            return [k in came for k in range(len(scores))]
-        path, node = [], end
-        while came[node] != node:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(left[node], -left[end], *(around[a][b] for a, b in path))
-        left[node] -= flow
-        left[end] += flow
-        for a, b in path:
-            around[a][b] -= flow
-            around[b][a] += flow
+        if not any(left[k] < -least for k in level):
+            return [k in level for k in range(len(scores))]
+        ways = {k: [o for o in around[k] if level.get(o) == level[k] + 1] for k in level}
+        for source in sources:
+            path = [source]
+            while path:
+                node = path[-1]
+                if left[node] < -least:
+                    steps = list(pairwise(path))
+                    flow = min(left[source], -left[node], *(around[a][b] for a, b in steps))
+                    left[source] -= flow
+                    left[node] += flow
+                    for a, b in steps:
+                        around[a][b] -= flow
+                        around[b][a] += flow
+                    if left[source] <= least:
+                        break
+                    full = next((k for k, (a, b) in enumerate(steps) if around[a][b] <= least), len(steps))
+                    del path[full + 1:]
+                elif not ways[node]:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
+                elif around[node][ways[node][-1]] > least:
+                    path.append(ways[node][-1])
+                else:
+                    ways[node].pop()
 
 
 def main_text(html: str | None) -> str:

@@ -15,8 +15,9 @@ threshold, and linked texts form components.
    nearly all that belong together, in a number of comparisons proportional to
    the texts.
 4. Where a bucket still holds several components, the texts outside its largest
-   component are compared with all others, in blocks of bounded size. No link
-   between texts that share a bucket is lost, and none is accepted unverified.
+   component are compared with all others that share one of their rarest
+   shingles, in blocks of bounded size. No link between texts that share a
+   bucket is lost, and none is accepted unverified.
 """
 
 from __future__ import annotations
@@ -139,8 +140,28 @@ def _verified(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "node long, low long")
 
 
+def _rarest(codes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, owners): of each set, so many of its rarest shingles that similar enough sets have one of them in common.
+
+    Sets of ``percent`` percent similarity share at least that part of each one's shingles. So if one set's rarest
+    shingles, one more than it may lack in the other, were all missing there, too few would be left.
+    """
+    by_count = np.argsort(np.bincount(codes), kind="stable")
+    rank = np.empty(len(by_count), np.int64)
+    rank[by_count] = np.arange(len(by_count))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.sort(owner * len(rank) + rank[codes])
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    some = place <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    return order[some] % len(rank), owner[some]
+
+
 def _block_links(percent: int):
-    """Compares the outsiders of a block with all its texts and returns the pairs of components linked."""
+    """Compares the outsiders of a block with its texts and returns the pairs of components linked.
+
+    Only texts that share one of their rarest shingles are compared, so that texts written on one template, which share
+    many common ones, cost little.
+    """
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         outside = np.asarray(block["outside"])
@@ -149,18 +170,26 @@ def _block_links(percent: int):
         sizes = np.array([len(x) for x in sets])
         names, codes = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        inner = np.flatnonzero(~outside)
+        rare, owner = _rarest(codes, sizes, percent)
+        rare_starts = np.searchsorted(owner, np.arange(len(sets) + 1))
+        inner = ~outside[owner]
+        order = np.argsort(rare[inner], kind="stable")
+        held, holder = rare[inner][order], owner[inner][order]
         found, own = set(), np.zeros(len(names), bool)
-        if len(inner):
-            inner_codes = np.concatenate([codes[starts[i]: starts[i + 1]] for i in inner])
-            inner_starts = np.concatenate([[0], np.cumsum(sizes[inner])])[:-1]
-            for i in np.flatnonzero(outside):
-                mine = codes[starts[i]: starts[i + 1]]
-                own[mine] = True
-                common = np.add.reduceat(own[inner_codes], inner_starts, dtype=np.int64)
-                own[mine] = False
-                near = _similar(common, sizes[i], sizes[inner], percent) & (label[inner] != label[i])
-                found.update((int(label[i]), int(x)) for x in np.unique(label[inner][near]))
+        for i in np.flatnonzero(outside):
+            mine = rare[rare_starts[i]: rare_starts[i + 1]]
+            low, high = np.searchsorted(held, mine), np.searchsorted(held, mine, side="right")
+            near = np.unique(np.concatenate([holder[a:b] for a, b in zip(low, high, strict=True)]))
+            near = near[label[near] != label[i]]
+            if not len(near):
+                continue
+            ends = np.cumsum(sizes[near])
+            theirs = codes[np.arange(ends[-1]) + np.repeat(starts[near] - ends + sizes[near], sizes[near])]
+            own[codes[starts[i]: starts[i + 1]]] = True
+            common = np.add.reduceat(own[theirs], ends - sizes[near], dtype=np.int64)
+            own[codes[starts[i]: starts[i + 1]]] = False
+            near = near[_similar(common, sizes[i], sizes[near], percent)]
+            found.update((int(label[i]), int(x)) for x in np.unique(label[near]))
         return pa.table({"node": pa.array([a for a, _ in found], pa.int64()), "low": pa.array([b for _, b in found], pa.int64())})
     return run
 

@@ -53,3 +53,30 @@ def review_access_grants(profiles: DataFrame, events: DataFrame) -> DataFrame:
     return pairs.join(used, ["user_id", "system"], "left").where(c("granted") | c("n_events").isNotNull()).select(
         "user_id", "system", "granted", F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"), "last_used",
         finding.alias("finding"))
+
+
+PEER_FEATURES = {"time_classification": "time_deviation", "action": "action_deviation",
+                 "resource_sensitivity": "sensitivity_deviation", "resource": "resource_deviation"}
+
+
+def peer_deviation(counts: DataFrame) -> DataFrame:
+    """Per user, how far the mix of times, actions, sensitivities and resources departs from that of the user's peers.
+
+    ``counts`` has (user_id, cohort, feature, value, n) and is read twice. Peers are all others of the same cohort, with
+    their events pooled. A deviation is half the sum of the differences between the shares of the user's and the peers'
+    events, from 0 for the same mix to 1 for nothing in common. Since both shares add up to 1, that is also the sum of
+    what the user's shares exceed the peers' by, so only values that the user has need to be looked at. Without a cohort
+    or peers it is null.
+    """
+    c = F.col
+    counts = counts.where(c("feature").isin(*PEER_FEATURES))
+    pooled = counts.groupBy("cohort", "feature", "value").agg(F.sum("n").alias("n_cohort"))
+    # Every event has one value of each feature, so any feature's counts add up to all events.
+    own = counts.where(c("feature") == "action").groupBy("user_id", "cohort").agg(F.sum("n").alias("n_events"))
+    totals = own.groupBy("cohort").agg(F.sum("n_events").alias("n_all"))
+    users = own.join(totals, "cohort", "left")
+    others = F.nullif(c("n_all") - c("n_events"), F.lit(0))
+    excess = F.greatest(c("n") / c("n_events") - (c("n_cohort") - c("n")) / others, F.lit(0.0))
+    rows = counts.join(pooled, ["cohort", "feature", "value"], "left").join(users.drop("cohort"), "user_id")
+    return rows.groupBy("user_id", "n_events").agg(*(
+        F.sum(F.when((c("feature") == feature) & others.isNotNull(), excess)).alias(name) for feature, name in PEER_FEATURES.items()))

@@ -462,6 +462,14 @@ def first_time_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_accesses(a.events, a.profiles, new_run_folder(spark, "first_time_access"), a.policy)
 
 
+def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account's behaviour departs from that of the others with its privilege level."""
+    a = chain(spark, data_dir)
+    cohorts = a.profiles.select("user_id", F.col("privilege_level").alias("cohort"))
+    counts = B.behavior_counts(a.enriched).where(F.col("feature").isin(*I.PEER_FEATURES)).join(cohorts, "user_id")
+    return I.peer_deviation(_written(spark, counts, new_run_folder(spark, "peer_deviation"), "counts"))
+
+
 def review_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants that nobody uses, and access without a grant."""
     a = fresh_chain(spark, data_dir)

@@ -1,6 +1,7 @@
 """Cases, access reviews, calibration, per-call narration and known sets on small tables with expected values."""
 
 import os
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.baselines import known_set_sizes, user_time_profile
 from auditlake.operators.evaluation import calibrate_scores, eval_external, evaluation_summary
-from auditlake.operators.investigation import incident_cases, review_access_grants
+from auditlake.operators.investigation import incident_cases, peer_deviation, review_access_grants
 from auditlake.plans import jobs
 from tests.conftest import data_root
 
@@ -96,3 +97,41 @@ def test_busy_account_is_split_in_the_enrichment_join(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_deviation_from_peers_equals_brute_force(spark, name):
+    folder = os.path.join(data_root(), name)
+    a = jobs.chain(spark, folder)
+    cohorts = {r.user_id: r.privilege_level for r in a.profiles.collect()}
+    features = ("time_classification", "action", "resource_sensitivity", "resource")
+    events = a.enriched.where("not profile_missing").select("user_id", *features).collect()
+    mixes = [defaultdict(Counter) for _ in features]
+    for row in events:
+        for mix, value in zip(mixes, row[1:]):
+            mix[row.user_id][value] += 1
+    pools = [defaultdict(Counter) for _ in features]
+    for mix, pool in zip(mixes, pools):
+        for user, counts in mix.items():
+            pool[cohorts[user]].update(counts)
+    got = {r.user_id: tuple(r)[1:] for r in jobs.peer_deviation(spark, folder).collect()}
+    assert got.keys() == mixes[0].keys()
+    for user, (n_events, *deviations) in got.items():
+        assert n_events == mixes[0][user].total()
+        for mix, pool, deviation in zip(mixes, pools, deviations):
+            whole, own = pool[cohorts[user]], mix[user]
+            others = whole.total() - own.total()
+            if cohorts[user] is None or not others:
+                assert deviation is None
+            else:
+                want = sum(abs(own[v] / n_events - (whole[v] - own[v]) / others) for v in whole) / 2
+                assert deviation == pytest.approx(want, abs=1e-9)
+
+
+def test_deviation_without_peers_is_null(spark):
+    """Made-up counts: two accounts with nothing in common, one alone in its cohort and one without any."""
+    rows = [(user, cohort, feature, value, 2) for user, cohort, value in (("a", "user", "x"), ("b", "user", "y"), ("c", "admin", "x"), ("d", None, "x"))
+            for feature in ("time_classification", "action", "resource_sensitivity", "resource")]
+    counts = spark.createDataFrame(rows, "user_id string, cohort string, feature string, value string, n long")
+    got = {r.user_id: tuple(r)[1:] for r in peer_deviation(counts).collect()}
+    assert got == {"a": (2, 1, 1, 1, 1), "b": (2, 1, 1, 1, 1), "c": (2, None, None, None, None), "d": (2, None, None, None, None)}

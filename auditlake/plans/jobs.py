@@ -23,14 +23,18 @@ from auditlake.operators import narratives as N
 from auditlake.operators.backtest import history_by_month, rolling_backtest as backtest
 from auditlake.operators.adhoc import ADHOC_COLUMNS, adhoc_score
 from auditlake.operators.compare import diff_runs as diff_tables
+from auditlake.operators.enrich import enrich_events
 from auditlake.operators.event_ids import assign_event_ids as dense_event_ids, dense_positions
+from auditlake.operators.exfiltration import quiet_exports, slow_exfiltration as slow_exports
 from auditlake.operators.first_access import first_time_access as first_accesses
 from auditlake.operators.replies import parse_replies as parse_reply_table
+from auditlake.operators.review_ranking import rank_for_review as review_probabilities, review_features
 from auditlake.operators.scoring import SCORE_COLUMNS, score_events as score_enriched
 from auditlake.operators.suppression import SUPPRESSION_COLUMNS
 from auditlake.operators import suppression as R
 from auditlake.operators.surroundings import incident_surroundings as surroundings
 from auditlake.operators.upkeep import apply_arrivals
+from auditlake.operators import what_if as W
 from auditlake.operators.labels import LABEL_COLUMNS, label_distribution as label_summary
 from auditlake.plans.audit import AuditChain
 from auditlake.plans.report import incident_records, markdown_report
@@ -334,6 +338,17 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.calibrate_scores(scores, read_table(spark, data_dir, "analyst_labels"))
 
 
+def score_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each part of the scoring adds to detection quality, found by leaving it out."""
+    return W.score_ablation(chain(spark, data_dir).scored, read_table(spark, data_dir, "analyst_labels"))
+
+
+def spelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events scored wrongly because a source spells a category or grant in another case or with stray spaces."""
+    a = chain(spark, data_dir)
+    return W.spelling_impact(enrich_events(a.events, a.users), a.policy)
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well flagging would have worked month by month with only the history known at each month's start."""
     a = clean_chain(spark, data_dir)
@@ -470,6 +485,20 @@ def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.peer_deviation(_written(spark, counts, new_run_folder(spark, "peer_deviation"), "counts"))
 
 
+def slow_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the 30 days in which it took out sensitive data most often without an alert."""
+    exports = quiet_exports(chain(spark, data_dir).suppressed_as_logged)
+    return slow_exports(_written(spark, exports, new_run_folder(spark, "slow_exfiltration"), "exports"))
+
+
+def rank_for_review(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
+    """How likely each event since ``cut`` is a real anomaly, learned from earlier verdicts; by default of the last 90 days."""
+    features = review_features(chain(spark, data_dir).suppressed)
+    features = _written(spark, features, new_run_folder(spark, "rank_for_review"), "features")
+    latest = features.agg(F.max("timestamp") - F.expr("INTERVAL '90' DAY")).scalar()
+    return review_probabilities(features, read_table(spark, data_dir, "analyst_labels"), latest if cut is None else F.lit(cut).cast("timestamp"))
+
+
 def review_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants that nobody uses, and access without a grant."""
     a = fresh_chain(spark, data_dir)

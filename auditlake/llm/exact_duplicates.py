@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.stored import stored
 
+OWNED_ROWS = 4_000_000  # an owner holds its fingerprints in memory, at about a hundred bytes each
 PACKET = "sender int, owner int, size int, shift int, quotients binary, remainders binary, repeated binary"
 
 
@@ -110,8 +111,11 @@ def _marked(packets: DataFrame, owners: int) -> DataFrame:
 
 
 def suspects(fingerprints: DataFrame) -> DataFrame:
-    """(fingerprint): the 64-bit values that occur more than once in a table of one long column, each once."""
-    owners = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(fingerprint): the 64-bit values that occur more than once in a table of one long column, each once.
+
+    There are at least as many owners as shuffle partitions, and more of them for more rows.
+    """
+    owners = max(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), fingerprints.count() // OWNED_ROWS + 1)
     packets = stored(_packets(fingerprints, owners), "packets")
     answers = packets.groupBy("owner").applyInArrow(_answer, "sender int, owner int, marks binary")
     return _marked(packets.join(answers, ["sender", "owner"]), owners).distinct()

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,19 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("owned_rows", [7, 4_000_000])
+def test_exact_duplicates_match_brute_force(spark, monkeypatch, owned_rows):
+    """Made-up texts with copies in many partitions; one text makes up a third of all rows."""
+    monkeypatch.setattr("auditlake.llm.exact_duplicates.OWNED_ROWS", owned_rows)
+    texts = ["hot" if k % 3 == 0 else prose(k * k % 397, 5) for k in range(900)]
+    ids = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        ids[text].append(doc_id)
+    got = exact_duplicates(table(spark, texts).repartition(6)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == {
+        k: (max(ids[t]), len(ids[t]), k == max(ids[t]), hashlib.sha256(t.encode()).hexdigest()) for k, t in enumerate(texts)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = random.Random(1), [None, "", "  ", "one", "One", "one two"]
     for seed in range(6):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake.sources.access_log import ingest_access_log
+from auditlake.sources.access_log import ingest_access_log, mark_repeated_ids
 from auditlake.sources.profiles import ingest_profiles
 from auditlake.sources.tables import MissingColumnsError
 
@@ -91,3 +91,16 @@ def test_profiles(spark):
     assert got["U2"].tenure_months == -0.1  # hired after the reference date
     assert got["U3"].tenure_months is None and got["U3"].last_login is None
     assert {r.user_id for r in out.quarantine.collect()} == {"U4"}
+
+
+def test_only_repeated_records_are_set_apart(spark):
+    """Records that came once are neither sorted nor shuffled, whether their times are usable or not."""
+    early, late = dt.datetime(2025, 6, 5), dt.datetime(2025, 6, 6)
+    once = [_log_row(i, "2025-06-05 10:00:00" if i % 10 else "bad", early) for i in range(1000)]
+    copies = [_log_row(2000, "bad", early, "U2"), _log_row(2000, "2025-06-05 11:00:00", late, "U4"),
+              _log_row(2000, "2025-06-05 11:00:00", late, "U3"), _log_row(None, "2025-06-05 12:00:00", late), _log_row(None, "bad", early)]
+    log = spark.createDataFrame(once + copies, LOG_SCHEMA)
+    marked = mark_repeated_ids(log).where("_repeated").select("event_id").collect()
+    assert sorted(str(r.event_id) for r in marked) == ["2000"] * 3 + ["None"] * 2
+    events = {r.event_id: r.user_id for r in ingest_access_log(log).events.collect()}
+    assert events == {i: "U1" for i in range(1000) if i % 10} | {2000: "U3", None: "U1"}

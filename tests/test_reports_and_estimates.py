@@ -113,3 +113,10 @@ def test_few_addresses_are_estimated_exactly(spark):
         (F.col("id") % 3).cast("string").alias("user_id"), F.lit(False).alias("profile_missing"),
         F.when(F.col("id") >= 3, F.concat(F.lit("10.0.0."), F.col("id"))).otherwise("").alias("source_ip"))
     assert {tuple(r) for r in approx_distinct_ips_per_user(rows.union(rows)).collect()} == {(str(u), 300) for u in range(3)}
+
+
+def test_exports_of_all_events_are_compressed(spark):
+    a = jobs.run_score_and_suppress(spark, _folder())
+    exported = spark.read.csv(os.path.join(a.folder, "scored_csv"), header=True)
+    assert exported.count() == a.suppressed_written.count()
+    assert all(name.endswith(".csv.gz") for name in exported.inputFiles())

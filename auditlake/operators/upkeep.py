@@ -29,14 +29,19 @@ PARTS = 64
 
 
 def _scores(events: DataFrame, profiles: DataFrame, habitual: str, policy: Policy) -> DataFrame:
-    """(event_id, scores): the scored columns of events as a struct, with the habits in a boolean column."""
-    enriched = enrich_events(events.withColumn("habitual", F.col(habitual)), profiles)
-    return apply_suppression(score_events(enriched, policy), policy).select("event_id", F.struct(*SCORED).alias("scores"))
+    """(event_id, batch_id, part, scores): the scored columns of events as a struct, with the habits in a boolean column."""
+    part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("int")  # of the user as logged; enrichment fills in missing ones
+    enriched = enrich_events(events.withColumns({"habitual": F.col(habitual), "part": part}), profiles)
+    return apply_suppression(score_events(enriched, policy), policy).select("event_id", "batch_id", "part", F.struct(*SCORED).alias("scores"))
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each part together, so that it has few files."""
+    return rows.hint("rebalance", "batch_id", "part")
 
 
 def _replace(rows: DataFrame, path: str) -> None:
-    """Overwrite the partitions that ``rows`` has, and no others."""
-    rows = rows.hint("rebalance", "batch_id", "part")  # few files for each
+    """Overwrite the partitions that ``rows`` has, and no others. Rows may come from the table itself: it changes once all are written."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "part").parquet(path)
 
 
@@ -65,32 +70,27 @@ def apply_arrivals(store: str, raw_log: DataFrame, profiles: DataFrame, batch_id
     counts = counts.join(profiles.select("user_id"), "user_id", "left_semi").where(c("n") >= policy.habitual_min_count)
     habits = spark.read.parquet(write_parquet(counts, os.path.join(work, "habits"))).withColumn("time", c("tc"))
 
-    def with_part(rows, events):
-        part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("int").alias("part")
-        batch = c("batch_id") if "batch_id" in events.columns else F.lit(batch_id).alias("batch_id")
-        return rows.join(events.select("event_id", batch, part), "event_id")
-
     now = fresh.withColumn("time", tc).join(habits.select("user_id", "time", F.lit(True).alias("is_habit")), ["user_id", "time"], "left")
-    now = now.withColumn("is_habit", F.coalesce("is_habit", F.lit(False))).drop("time")
-    changes = with_part(_scores(now, profiles, "is_habit", policy), fresh).select(
+    now = now.withColumns({"is_habit": F.coalesce("is_habit", F.lit(False)), "batch_id": F.lit(batch_id)}).drop("time")
+    changes = _scores(now, profiles, "is_habit", policy).select(
         "*", F.lit("new").alias("change"), F.lit(None).cast("int").alias("old_score"))
     if batch_id:
         became = habits.where((c("old") > 0) & (c("old") < policy.habitual_min_count))
         touched = older.withColumn("time", tc).join(became, ["user_id", "time"], "left_semi").drop("time")
-        both = touched.drop("batch_id").withColumns({"yes": F.lit(True), "no": F.lit(False)})
-        before = _scores(both, profiles, "no", policy).withColumnRenamed("scores", "old")
+        both = touched.withColumns({"yes": F.lit(True), "no": F.lit(False)})
+        before = _scores(both, profiles, "no", policy).select("event_id", c("scores").alias("old"))
         restated = _scores(both, profiles, "yes", policy).join(before, "event_id").where(c("scores") != c("old"))
-        changes = changes.unionByName(with_part(restated, touched).select(
+        changes = changes.unionByName(restated.select(
             "event_id", "scores", "batch_id", "part", F.lit("restated").alias("change"), c("old.adjusted_risk_score").alias("old_score")))
     changes = spark.read.parquet(write_parquet(changes, os.path.join(work, "changes")))
 
-    rows = changes.select("scores.*", "batch_id", "part")
+    rows = _together(changes.select("scores.*", "batch_id", "part"))
     if batch_id:
         restated = changes.where("change = 'restated'")
-        # The other rows of the parts to be rewritten; they are written aside first, as a table can't replace itself.
+        # The other rows of the parts to be rewritten. Each file holds rows of one part, so they aren't shuffled again.
         kept = spark.read.parquet(scored).where(c("batch_id") < batch_id).join(
             F.broadcast(restated.select("batch_id", "part").distinct()), ["batch_id", "part"], "left_semi")  # PARTS rows a batch at most
-        rows = spark.read.parquet(write_parquet(rows.unionByName(kept.join(restated, "event_id", "left_anti")), os.path.join(work, "rows")))
+        rows = rows.unionByName(kept.join(restated.select("event_id"), "event_id", "left_anti"))
     _replace(rows, scored)
     write_parquet(new_usage, os.path.join(usage, f"batch_id={batch_id}"))
     write_parquet(fresh, os.path.join(stored_events, f"batch_id={batch_id}"))

@@ -13,6 +13,7 @@ from auditlake.operators.baselines import behavior_counts
 from auditlake.operators.surroundings import incident_surroundings
 from auditlake.operators.upkeep import SCORED, apply_arrivals
 from auditlake.plans import jobs
+from auditlake.session import checkpoint_root
 from auditlake.sources.tables import read_table
 from auditlake.streaming.baselines import apply_count_batch, current_counts, store_base_counts
 from tests.compare import diff, spark_rows
@@ -49,6 +50,11 @@ def test_updated_scores_equal_a_full_run(spark, scratch, data):
     assert {k: tuple(r)[1:] for k, r in report.items()} == want
     assert {r.change for r in report.values()} == {"new", "restated"}
 
+    # The stored table is rewritten in place, without a second copy of it.
+    runs = os.path.join(checkpoint_root(spark), "auditlake-runs")
+    updates = [os.listdir(os.path.join(runs, name)) for name in os.listdir(runs) if name.startswith("arrivals-")]
+    assert updates and all(set(tables) == {"fresh", "habits", "changes"} for tables in updates)
+
     again = apply_arrivals(store, raw.where(F.col("received_at") >= F.lit(cut)), profiles, 1)  # as after an interruption
     assert {r.event_id for r in again.collect()} == set(report)
     assert apply_arrivals(store, raw, profiles, 2).isEmpty()

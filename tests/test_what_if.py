@@ -74,6 +74,14 @@ def _omit(row, omitted):
     return min(100, sum(value for name, value in parts.items() if name != omitted))
 
 
+def test_ablation_multiplies_judged_events_only(spark, capsys):
+    folder = os.path.join(data_root(), "sf0.001")
+    labels = spark.read.parquet(os.path.join(folder, "analyst_labels.parquet"))
+    score_ablation(jobs.chain(spark, folder).scored, labels).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.index("Generate explode(array(") < plan.index("Join Inner")  # the plan lists the last step first
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_ablation_equals_brute_force(spark, name):
     folder = os.path.join(data_root(), name)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from auditlake.functions.scoring import may_be_flagged
 from auditlake.operators.labels import label_events
 from auditlake.operators.scoring import score_events
 from auditlake.operators.suppression import apply_suppression
@@ -177,3 +178,14 @@ def test_labels_first_match(spark):
     assert got[7] == (False, None, "NONE")
     assert got[8] == (True, "FAILED_SENSITIVE_ACCESS", "MEDIUM")
     assert got[9] == (False, None, "NONE")
+
+
+def test_events_left_out_before_scoring_can_never_be_flagged(spark):
+    events = [{"action": a, "resource_sensitivity": s, "status": st, "time_classification": t}
+              for a in ("login", "export_data", "admin_operation", None) for s in ("low", "medium", "high", "restricted", None)
+              for st in ("failure", "success") for t in ("business_hours", "night", "weekend", "unusual_hours", None)]
+    worst = {"department": "Catering", "systems_access_list": [], "privilege_level": "power-user", "days_inactive": 400}
+    rows = frame(spark, [e | worst | {"is_active": active} for e in events for active in (True, False)])
+    scored = apply_suppression(score_events(rows)).select("adjusted_risk_score", may_be_flagged().alias("may")).collect()
+    assert {r.may for r in scored if r.adjusted_risk_score >= 40} == {True}
+    assert sum(not r.may for r in scored) > len(scored) / 4

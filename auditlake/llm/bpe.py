@@ -276,7 +276,9 @@ def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(definition.value)
-        return pa.array([tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in _apart(ids)], pa.string())
+        texts = pa.array([tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in _apart(ids)], pa.string())
+        pa.default_memory_pool().release_unused()  # Spark keeps idle workers for later tasks
+        return texts
     return coded.withColumn("decoded", text_of("ids"))
 
 

@@ -67,7 +67,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows whose texts, in ``column``, take some MB together; a longer text stands alone."""
+    """The batches cut into runs of rows whose texts, in ``column``, take some MB together; a longer text stands alone.
+
+    After the last one, memory that Arrow has freed goes back to the system, as Spark keeps idle workers for later tasks.
+    """
     for batch in batches:
         ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64))
         at = 0
@@ -75,6 +78,7 @@ def parts(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 2
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -120,3 +120,9 @@ def test_exports_of_all_events_are_compressed(spark):
     exported = spark.read.csv(os.path.join(a.folder, "scored_csv"), header=True)
     assert exported.count() == a.suppressed_written.count()
     assert all(name.endswith(".csv.gz") for name in exported.inputFiles())
+
+
+def test_dates_of_a_fresh_table_come_from_the_table_alone(spark):
+    dates = jobs.write_partitioned_results(spark, os.path.join(data_root(), "sf0.001"))
+    assert not [f for f in dates.inputFiles() if "access_log" in f]
+    assert sum(r.n_events for r in dates.collect()) == jobs.chain(spark, os.path.join(data_root(), "sf0.001")).events.count()

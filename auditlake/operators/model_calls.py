@@ -47,18 +47,17 @@ class _Answers:
 
 
 def call_model(rows: DataFrame, call: Callable[[dict], str], inputs: Sequence[str], record: str | None = None) -> DataFrame:
-    """(event_id, reply, error): the answer of ``call`` to each row, given the columns ``inputs`` as a dictionary.
+    """The rows with ``reply`` and ``error``: what ``call`` answers, given the columns ``inputs`` as a dictionary.
 
     A call that raises or returns nothing has an ``error`` and no reply. ``record`` names a folder that all executors
     share and pyarrow can open. Answers are added to it as they come, so a repeated task, and any later run with the same
     record, calls only for rows without an answer. An executor that is lost takes at most its last 20 answers with it.
     """
-    asked = rows.select(*dict.fromkeys(["event_id", *inputs]))
     answered = read_if_present(rows.sparkSession, record) if record else None
     if answered is None:
-        asked = asked.withColumn("_answer", F.lit(None).cast("string"))
+        asked = rows.withColumn("_answer", F.lit(None).cast("string"))
     else:
-        asked = asked.join(answered.groupBy("event_id").agg(F.min("reply").alias("_answer")), "event_id", "left")
+        asked = rows.join(answered.groupBy("event_id").agg(F.min("reply").alias("_answer")), "event_id", "left")
     run_folder = f"{record}/run={uuid.uuid4().hex}" if record else None
 
     def ask(incident: dict) -> tuple[str | None, str | None]:
@@ -68,7 +67,8 @@ def call_model(rows: DataFrame, call: Callable[[dict], str], inputs: Sequence[st
             return None, f"{type(failure).__name__}: {failure}"
         return reply, "the model gave no reply" if reply is None else None
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("reply string, error string")
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         answers = _Answers(f"{run_folder}/task={TaskContext.get().partitionId()}") if run_folder else None
         try:
             for batch in batches:
@@ -82,10 +82,12 @@ def call_model(rows: DataFrame, call: Callable[[dict], str], inputs: Sequence[st
                         reply, error = ask(incident)
                         if answers and reply is not None:
                             answers.add(event_id, reply)
-                    out.append((event_id, reply, error))
-                yield pd.DataFrame(out, columns=["event_id", "reply", "error"])
+                    out.append((reply, error))
+                yield pd.DataFrame(out, columns=["reply", "error"])
         finally:
             if answers:
                 answers.save()
 
-    return asked.mapInPandas(run, "event_id long, reply string, error string")
+    given = F.struct(*dict.fromkeys(["event_id", *inputs, "_answer"]))
+    called = asked.withColumn("_called", answer.asNondeterministic()(given))  # so Spark never calls twice for one row
+    return called.select(*rows.columns, "_called.reply", "_called.error")

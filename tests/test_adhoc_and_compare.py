@@ -56,7 +56,9 @@ def test_model_function_with_fallback(spark):
         # Made-up replies for the test: one usable, one truncated, and a failure for any other event.
         return {"event 1": '{"narrative": "ok", "confidence": 90}', "event 2": '{"narr'}[incident["prompt"]]
 
-    got = {r.event_id: r for r in narrate_by_calls(prompts, model).collect()}
+    narrated = narrate_by_calls(prompts, model)
+    assert "Join" not in narrated._jdf.queryExecution().optimizedPlan().toString()  # answers stay with their incidents
+    got = {r.event_id: r for r in narrated.collect()}
     assert got[1].narrative_source == "model" and got[1].llm_narrative == "ok" and got[1].llm_confidence == 90
     fallback = {r.event_id: r for r in rule_narratives(prompts).collect()}
     assert got[2].narrative_source == "fallback" and got[2].llm_narrative == fallback[2].llm_narrative

@@ -36,8 +36,8 @@ def first_time_access(events: DataFrame, profiles: DataFrame, folder: str, polic
     That is the user alone or, for admins and while the user has few earlier events, also everybody with the same
     privilege level. Nobody's set of known values is built: a value is new to a user only at the instant of its first
     use, so events are matched to first uses by user, value and time, and first uses of users to those of cohorts
-    likewise. Time in the keys also spreads the events of busy accounts. Users and first uses are written below
-    ``folder``; ``events`` is read several times and best comes from a written table.
+    likewise. Time in the keys also spreads the events of busy accounts. Users, their events and first uses are written
+    below ``folder``, so that events meet users once; ``events`` is read twice, once for its users and times alone.
     """
     c = F.col
     spark = events.sparkSession
@@ -46,8 +46,8 @@ def first_time_access(events: DataFrame, profiles: DataFrame, folder: str, polic
         return spark.read.parquet(write_parquet(rows, os.path.join(folder, name)))
 
     users = profiles.select("user_id", c("privilege_level").alias("cohort")).join(thin_history_ends(events, policy), "user_id", "left")
-    accesses = events.select("event_id", "user_id", "timestamp", *FEATURES).fillna("unknown", list(FEATURES)).join(
-        written(users, "users"), "user_id")
+    accesses = written(events.select("event_id", "user_id", "timestamp", *FEATURES).fillna("unknown", list(FEATURES)).join(
+        written(users, "users"), "user_id"), "accesses")
     uses = written(first_uses(accesses), "first_uses")
     of_cohorts = uses.groupBy("cohort", "feature", "value").agg(F.min("timestamp").alias("timestamp")).withColumn("leads", F.lit(True))
     uses = uses.join(of_cohorts, ["cohort", "feature", "value", "timestamp"], "left").withColumn(

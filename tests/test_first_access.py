@@ -39,7 +39,9 @@ def test_equals_replay_of_made_up_log(spark, scratch):
                (None, "SIEM", "unknown", f"r{k % 11}")[k % 4], (f"10.0.0.{k % 23}", None)[k % 9 == 0]) for k in range(400)]
     log = spark.createDataFrame(events, "event_id long, user_id string, timestamp timestamp, resource string, source_ip string")
     profiles = spark.createDataFrame(list(cohorts.items()), "user_id string, privilege_level string")
-    got = {r.event_id: tuple(r)[1:] for r in first_time_access(log, profiles, scratch + "/made-up").collect()}
+    found = first_time_access(log, profiles, scratch + "/made-up")
+    assert not [f for f in found.inputFiles() if "/users/" in f]  # events have met their users already
+    got = {r.event_id: tuple(r)[1:] for r in found.collect()}
     assert got == _replay(events, cohorts)
     assert {flags[1:] for flags in got.values()} == {(True, True), (True, False), (False, True), (False, False)}
     assert first_time_access(log.limit(0), profiles, scratch + "/empty").isEmpty()

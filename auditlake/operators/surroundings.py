@@ -32,9 +32,11 @@ def incident_surroundings(scored: DataFrame, hours: int = 72, policy: Policy = D
         F.struct((c("span") + k).alias("span"), (c("at") + k * reach).alias("at"), F.lit(k).alias("side")) for k in (-1, 0, 1)])).alias("mark"))
     marks = marks.select("event_id", "user_id", "resource", "mark.*")
 
-    own_span = Window.partitionBy("user_id", "span")
     # At one instant, marks of the span before come first and those of the next span last, so that both limits count.
-    so_far = own_span.orderBy("at", F.coalesce("side", F.lit(0))).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Whole spans are summed in the same order, as a task would otherwise hold its rows sorted twice.
+    in_order = Window.partitionBy("user_id", "span").orderBy("at", F.coalesce("side", F.lit(0)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_span = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = events.drop("resource").unionByName(marks.drop("resource"), allowMissingColumns=True)
 
     def part(name):

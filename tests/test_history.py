@@ -88,7 +88,9 @@ def test_surroundings_equal_brute_force(spark):
                      "resource": (None, "SIEM", "BI_Tool", f"r{k % 7}")[k % 4], "status": ("failure", "Failure", "success")[k % 3],
                      "action": ("login", "export_data")[k % 2]})
     scored = frame(spark, rows).withColumn("adjusted_risk_score", F.when(F.col("event_id") % 4 == 0, 40).otherwise(39))
-    got = {r.event_id: tuple(r)[1:] for r in incident_surroundings(scored).collect()}
+    found = incident_surroundings(scored)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1  # rows are sorted and held once
+    got = {r.event_id: tuple(r)[1:] for r in found.collect()}
     by_user = defaultdict(list)
     for k, r in enumerate(rows, 1):
         by_user[r["user_id"]].append((k, r))
